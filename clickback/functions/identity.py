@@ -33,8 +33,8 @@ def normalized_email(email: Column | str) -> Column:
     e = F.lower(strip_ws(_c(email)))
     at = F.instr(e, "@")
     local = F.substring_index(e, "@", 1)
-    domain = F.substring(e, at + 1, 1 << 30)
-    gmail_local = F.replace(F.substring_index(local, F.lit("+"), 1), F.lit("."), F.lit(""))
+    domain = F.substr(e, at + 1)
+    gmail_local = F.replace(F.substring_index(local, "+", 1), F.lit("."), F.lit(""))
     local_part = F.when(domain.isin(*GMAIL_DOMAINS), gmail_local).otherwise(local)
     usable = (at > 0) & (F.length(domain) > 0)
     return F.when(usable, F.concat(local_part, F.lit("@"), domain))
