@@ -18,11 +18,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clickback.operators.state import STATE_COLUMNS, merge_states, state_of
 from clickback.schemas import LEDGER, STATE
-
-QUARANTINE = StructType(LEDGER.fields + [StructField("reason", StringType()), StructField("run_id", StringType())])
 from clickback.sources.ledger import _fs_path, path_exists
 
 MARKER = "_COMMITTED"
+QUARANTINE = StructType(LEDGER.fields + [StructField("reason", StringType()), StructField("run_id", StringType())])
 
 
 def _committed_versions(spark: SparkSession, location: str) -> list[int]:
@@ -70,8 +69,7 @@ def upsert_state(spark: SparkSession, location: str, rows: DataFrame, batch_key:
 
 def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Flagged ledger rows of every run (empty when nothing was ever flagged)."""
-    schema = QUARANTINE
-    return spark.read.schema(schema).parquet(location)
+    return spark.read.schema(QUARANTINE).parquet(location)
 
 
 def write_quarantine(flagged: DataFrame, location: str, run_id: str) -> None:
