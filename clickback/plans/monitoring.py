@@ -116,9 +116,10 @@ def attempts_to_success_distribution(spark: SparkSession, source_dir: str,
     rows = src.ledger.where(F.col("status").isin(SENT, FAILED)).select(*LEDGER_COLUMNS).distinct()
     pair = Window.partitionBy("event_id", "platform")
     first_sent = F.min(F.when(F.col("status") == SENT, F.col("sent_at"))).over(pair)
+    has_sent = F.max((F.col("status") == SENT).cast("int")).over(pair)
     per_pair = (
-        rows.withColumn("first_sent", first_sent)
-        .where(F.col("first_sent").isNotNull())
+        rows.withColumn("first_sent", first_sent).withColumn("has_sent", has_sent)
+        .where(F.col("has_sent") == 1)
         .groupBy("event_id", "platform")
         .agg(F.count_if((F.col("status") == FAILED) & (F.col("sent_at") < F.col("first_sent")))
              .alias("failed_before"))
