@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from clickback.functions.times import utc_date
 from clickback.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_REQUIRED
@@ -34,9 +35,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+STORED = StructType(LEDGER.fields + [StructField("sent_date", DateType()), StructField("run_id", StringType())])
+
+
 def read_ledger(spark: SparkSession, location: str) -> DataFrame:
-    """The ledger's declared columns (partition columns dropped)."""
-    return conform(spark.read.parquet(location), LEDGER, "ad_conversion_log")
+    """The ledger's declared columns (partition columns dropped); empty when just created."""
+    return conform(spark.read.schema(STORED).parquet(location), LEDGER, "ad_conversion_log")
 
 
 def _empty_ledger(spark: SparkSession) -> DataFrame:
