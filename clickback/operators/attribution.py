@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickback.config import GOOGLE, MICROSOFT
-from clickback.operators.joins import broadcast_if_small
+from clickback.operators.joins import HOT_KEY_ROWS, broadcast_if_small, hot_keys, split_skewed_join
 from clickback.schemas import PERSONAL_COLUMNS
 
 
 def enrich_events(events: DataFrame, users: DataFrame, attribution: DataFrame,
-                  personal: bool = True) -> DataFrame:
+                  personal: bool = True, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Left-join both user dimensions on the event's ``user_id``.
 
     A user repeated in a dimension multiplies the event, and a user missing
     from one dimension can still qualify through the other. Dimensions are
     user-sized, so the join is left to adaptive execution (sort-merge with
-    skew splitting for hot accounts, broadcast only when measured small).
+    skew splitting, broadcast only when measured small). Accounts with at
+    least ``hot_key_rows`` events are joined apart (see ``split_skewed_join``).
     With ``personal`` off the personal columns are not read at all.
     """
     user_cols = ["user_id", "conversion_gclid", "conversion_msclkid"] + (PERSONAL_COLUMNS if personal else [])
     u = users.select(*user_cols)
     a = attribution.select("user_id", "first_touch_gclid", "first_touch_msclkid")
-    return events.join(u, "user_id", "left").join(a, "user_id", "left")
+    hot = hot_keys(events, "user_id", hot_key_rows)
+    with_users = split_skewed_join(events, u, "user_id", "left", hot=hot)
+    return split_skewed_join(with_users, a, "user_id", "left", hot=hot)
 
 
 def resolve_click_ids(enriched: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickback.config import REFUND, SENT
+from clickback.operators.joins import HOT_KEY_ROWS, split_skewed_join
 
 ORIGINAL_COLUMNS = ["user_id", "platform", "event_id", "event_type", "click_id", "conversion_time",
                     "conversion_action", "sent_at"]
@@ -33,7 +34,7 @@ def latest_sent_originals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def match_refunds(refunds: DataFrame, originals: DataFrame) -> DataFrame:
+def match_refunds(refunds: DataFrame, originals: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Pair each refund with its user's latest original on each platform (0 to 2 rows).
 
     No time condition: the original may be later than the refund, a free
@@ -46,7 +47,7 @@ def match_refunds(refunds: DataFrame, originals: DataFrame) -> DataFrame:
         F.col("conversion_time").alias("original_conversion_time"),
         F.col("conversion_action").alias("original_conversion_action"),
     )
-    return refunds.join(o, "user_id", "inner").select(
+    return split_skewed_join(refunds, o, "user_id", "inner", hot_key_rows).select(
         "event_id", "event_type", "user_id", "conversion_time", "conversion_value", "original_event_id",
         "platform", "click_id", "original_conversion_time", "original_conversion_action",
     )
