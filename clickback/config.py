@@ -77,8 +77,8 @@ class SyncConfig:
     response_excerpt: int = 200
 
     def __post_init__(self) -> None:
-        if self.routing not in ("per_platform", "reference"):
-            raise ValueError(f"routing must be 'per_platform' or 'reference', not {self.routing!r}")
+        if self.routing not in ("per_platform", "legacy"):
+            raise ValueError(f"routing must be 'per_platform' or 'legacy', not {self.routing!r}")
         if self.lookback_days < 0:
             raise ValueError("lookback_days must be >= 0")
         if self.google_batch_size <= 0 or self.microsoft_batch_size <= 0:

@@ -91,8 +91,20 @@ def delivery_requests(spark: SparkSession, source_dir: str, config: SyncConfig |
 # --------------------------------------------------------------------------- batching
 
 def queued_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None) -> DataFrame:
-    """Pending conversions (kind 'conversion') and pending retractions (kind 'retraction')."""
-    conversions = pending_pairs(src, cfg, ledger).select(
+    """Pending conversions (kind 'conversion') and pending retractions (kind 'retraction').
+
+    With ``routing='legacy'`` conversions are the legacy selections routed to
+    every platform with an id (settled platforms included), one row per pair.
+    """
+    if cfg.routing == "legacy":
+        from clickback.plans.selections import PAIR_COLUMNS, legacy_routing, unsent_wide
+
+        wide = unsent_wide(src if ledger is None else src.with_ledger(ledger), cfg)
+        pairs = legacy_routing(wide).groupBy("event_type", "event_id", "platform").agg(
+            *[F.min(c).alias(c) for c in PAIR_COLUMNS[3:]])
+    else:
+        pairs = pending_pairs(src, cfg, ledger)
+    conversions = pairs.select(
         "platform", F.lit(CONVERSION).alias("kind"), "event_type", "event_id", "user_id", "click_id",
         "conversion_time", "conversion_value", F.lit(None).cast("string").alias("original_event_id"),
         F.lit(None).cast("string").alias("original_conversion_action"))

@@ -1,6 +1,6 @@
 """Which conversions, refunds and pairs still have to be sent.
 
-Two routings exist. The *reference* selections return one wide row per event
+Two routings exist. The *legacy* selections return one wide row per event
 (with raw personal data) when either platform is pending, and route it to
 every platform with an id, which resends to platforms already settled. The
 *per-platform* selection works in long form, one row per (event, platform),
@@ -57,7 +57,7 @@ def _usable(col):
 
 def unsent_wide(src: Sources, cfg: SyncConfig, families=FAMILIES, use_ledger: bool = True,
                 include_renewals: bool | None = None, keep_stats: bool = False) -> DataFrame:
-    """The reference selections for ``families``: wide rows with click ids and raw personal data.
+    """The legacy selections for ``families``: wide rows with click ids and raw personal data.
 
     Rows are events in the lookback with at least one non-null click id ('' counts),
     multiplied by matching dimension rows. With the ledger, a row is kept when
@@ -119,8 +119,8 @@ def unsent_refund_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None =
     return project(joined.where((settled == 0) & ~gone), REFUND_MATCH_COLUMNS)
 
 
-def reference_routing(wide: DataFrame) -> DataFrame:
-    """Route wide selection rows as the reference does: every non-empty id, settled or not."""
+def legacy_routing(wide: DataFrame) -> DataFrame:
+    """Route wide selection rows the legacy way: every non-empty id, settled or not."""
     return project(route_by_platform(wide, ["event_type", "event_id", "user_id", "conversion_time",
                                             "conversion_value", "family"]), PAIR_COLUMNS + ["family"])
 
@@ -134,7 +134,7 @@ def _unsent(spark: SparkSession, source_dir: str, families, config: SyncConfig |
 
 
 def unsent_trial_starts(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
-    """Trial starts in the lookback still to send to at least one platform (reference selection)."""
+    """Trial starts in the lookback still to send to at least one platform (legacy selection)."""
     return _unsent(spark, source_dir, [TRIAL_START], config)
 
 
@@ -210,13 +210,13 @@ def refund_matches(spark: SparkSession, source_dir: str, config: SyncConfig | No
 
 
 def reference_routed_pairs(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
-    """The reference selections routed to every platform with an id, resends included."""
+    """The legacy selections routed to every platform with an id, resends included, for parity checks."""
     src, cfg = open_run(spark, source_dir, config)
-    return project(reference_routing(unsent_wide(src, cfg, FAMILIES, include_renewals=False)), PAIR_COLUMNS)
+    return project(legacy_routing(unsent_wide(src, cfg, FAMILIES, include_renewals=False)), PAIR_COLUMNS)
 
 
 def pending_counts(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
-    """Per family: rows the reference selections return and how many go to each platform."""
+    """Per family: rows the legacy selections return and how many go to each platform."""
     src, cfg = open_run(spark, source_dir, config)
     wide = unsent_wide(src, cfg, FAMILIES, include_renewals=False).groupBy("family").agg(
         F.count(F.lit(1)).alias("found"), F.count_if(_usable("gclid")).alias("google"),
@@ -274,7 +274,7 @@ def unresolved_action_report(spark: SparkSession, source_dir: str, config: SyncC
 
 
 def resend_to_settled_audit(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
-    """Selected events the reference routing would send again to an already settled platform."""
+    """Selected events the legacy routing would send again to an already settled platform."""
     src, cfg = open_run(spark, source_dir, config)
     wide = unsent_wide(src, cfg, FAMILIES, include_renewals=False, keep_stats=True)
     routed = route_by_platform(wide, ["event_type", "event_id", "family", *[c for c in wide.columns

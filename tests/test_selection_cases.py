@@ -86,7 +86,7 @@ def test_lookback_is_inclusive_without_upper_bound(spark, warehouse):
     assert "t_before_cutoff" not in got and "t_null_time" not in got
 
 
-def test_settled_platform_is_resent_by_reference_selection(spark, warehouse):
+def test_settled_platform_is_resent_by_legacy_selection(spark, warehouse):
     wide = selections.unsent_trial_starts(spark, warehouse, CFG)
     assert ids(wide).count("t_both_sent_google") == 1
     pairs = {(r["event_id"], r["platform"]) for r in selections.pending_pairs(
@@ -95,7 +95,7 @@ def test_settled_platform_is_resent_by_reference_selection(spark, warehouse):
     assert ("t_both_sent_google", "google_ads") not in pairs
 
 
-def test_repeated_sent_rows_multiply_reference_rows(spark, warehouse):
+def test_repeated_sent_rows_multiply_legacy_rows(spark, warehouse):
     assert ids(selections.unsent_trial_starts(spark, warehouse, CFG)).count("t_two_sent") == 2
 
 
