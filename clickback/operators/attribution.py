@@ -81,3 +81,18 @@ def resolve_actions(pairs: DataFrame, action_names: DataFrame, catalog: DataFram
     resolved = F.when(F.col("platform") == GOOGLE, F.col("resource_name").isNotNull()) \
         .otherwise(F.col("action_name").isNotNull())
     return out.withColumn("resolved", resolved)
+
+
+def gate_personal_data(routed: DataFrame, enhanced: bool = True) -> DataFrame:
+    """Keep only the personal fields a platform receives.
+
+    Google gets email, names and address parts; Microsoft only the email;
+    with ``enhanced`` off neither gets any. Withheld fields become typed nulls.
+    """
+    out = routed
+    for c in PERSONAL_COLUMNS:
+        if c not in routed.columns:
+            continue
+        allowed = F.lit(enhanced) & ((F.col("platform") == GOOGLE) | F.lit(c == "email"))
+        out = out.withColumn(c, F.when(allowed, F.col(c)).otherwise(F.lit(None).cast("string")))
+    return out

@@ -122,3 +122,27 @@ def pending_on_any_platform(events: DataFrame, ledger: DataFrame, max_retries: i
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
         .drop("_copy")
     )
+
+
+def exclude_sent(pairs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Drop (event_id, platform) pairs with a ``sent`` ledger row of any type and age."""
+    sent = ledger.where(F.col("status") == SENT).select("event_id", "platform")
+    return pairs.join(sent, ["event_id", "platform"], "left_anti")
+
+
+def exclude_exhausted(pairs: DataFrame, ledger: DataFrame, max_retries: int,
+                      family: Column | str | None = None) -> DataFrame:
+    """Drop pairs whose family used up its retry budget on that platform.
+
+    ``family`` is the pairs' family column (default: derived from ``event_type``).
+    """
+    fam = family_of("event_type") if family is None else (F.col(family) if isinstance(family, str) else family)
+    gone = failure_counts(ledger).where((F.col("fail_count") > 0) & (F.col("fail_count") >= max_retries)) \
+        .select("family", "event_id", "platform")
+    return pairs.withColumn("family", fam).join(gone, ["family", "event_id", "platform"], "left_anti")
+
+
+def exclude_retracted(matches: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Drop refund matches whose refund already has a ``sent`` or ``retracted`` row on that platform."""
+    done = ledger.where(F.col("status").isin(SENT, RETRACTED)).select("event_id", "platform")
+    return matches.join(done, ["event_id", "platform"], "left_anti")

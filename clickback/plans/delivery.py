@@ -10,6 +10,7 @@ from clickback.functions.identity import country_code, hash_email, hash_name, us
 from clickback.functions.text import clean, truncate
 from clickback.functions.times import epoch_seconds, google_time
 from clickback.operators import outcomes as oc
+from clickback.operators.attribution import route_refunds
 from clickback.operators import payloads as pl
 from clickback.operators.batching import assign_batches, outbox_requests
 from clickback.plans.common import open_run
@@ -108,7 +109,7 @@ def queued_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None)
         "platform", F.lit(CONVERSION).alias("kind"), "event_type", "event_id", "user_id", "click_id",
         "conversion_time", "conversion_value", F.lit(None).cast("string").alias("original_event_id"),
         F.lit(None).cast("string").alias("original_conversion_action"))
-    refunds = unsent_refund_rows(src, cfg, ledger).groupBy("event_id", "platform").agg(
+    refunds = route_refunds(unsent_refund_rows(src, cfg, ledger)).groupBy("event_id", "platform").agg(
         F.min_by(F.struct("user_id", "click_id", "conversion_time", "conversion_value", "original_event_id",
                           "original_conversion_action"),
                  F.struct("conversion_time", "original_event_id")).alias("r"))

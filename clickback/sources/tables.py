@@ -150,19 +150,42 @@ def load_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
+_CLOCKS: dict[tuple, datetime] = {}
+
+
+def _version(spark: SparkSession, location: str) -> int:
+    """Modification time of a table's path: changes when files are added or replaced."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(path).getModificationTime()) if fs.exists(path) else -1
+
+
 def data_clock(src: Sources) -> datetime:
     """The UTC midnight after the latest fact load.
 
-    One tiny aggregate over the ``ingested_at`` columns of trials and payments;
+    One aggregate over the ``ingested_at`` columns of trials and payments,
     used as the run clock when none is given, so replays are deterministic.
+    The result is remembered per application, table paths and their
+    modification times, so a session pays the scan once per data version.
     """
+    spark = src.spark
+    key = None
+    if type(src) is Sources and all(n in src.locations for n in ("trials", "payments")):
+        key = (spark.sparkContext.applicationId,
+               *[(src.locations[n], _version(spark, src.locations[n])) for n in ("trials", "payments")])
+        if key in _CLOCKS:
+            return _CLOCKS[key]
     loads = (src.trials.select(F.col("ingested_at").alias("t"))
              .unionByName(src.payments.select(F.col("ingested_at").alias("t"))))
     row = loads.agg(F.unix_micros(F.max("t")).alias("m")).first()
     if row is None or row["m"] is None:
         raise ValueError("cannot derive the run clock: no fact rows with ingested_at")
     latest = _EPOCH + timedelta(microseconds=row["m"])
-    return datetime(latest.year, latest.month, latest.day, tzinfo=timezone.utc) + timedelta(days=1)
+    clock = datetime(latest.year, latest.month, latest.day, tzinfo=timezone.utc) + timedelta(days=1)
+    if key is not None:
+        _CLOCKS[key] = clock
+    return clock
 
 
 def resolve_clock(src: Sources, cfg: SyncConfig | None = None) -> SyncConfig:
