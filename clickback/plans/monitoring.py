@@ -60,15 +60,29 @@ def run_summary(spark: SparkSession, source_dir: str, config: SyncConfig | None
     """Outcomes of the last run day per platform, zeros included, and total failures."""
     src, cfg = open_run(spark, source_dir, config)
     day = (cfg.require_as_of() - timedelta(days=1)).date()
-    rows = src.ledger.where(utc_date("sent_at") == F.lit(day))
-    counts = rows.groupBy("platform").agg(
-        F.count_if(F.col("status") == SENT).alias("sent"),
-        F.count_if(F.col("status") == RETRACTED).alias("retracted"),
-        F.count_if(F.col("status") == FAILED).alias("failed"))
-    out = zero_fill(labels(spark, [(p,) for p in PLATFORMS], "platform string").join(counts, "platform", "left"),
-                    ["sent", "retracted", "failed"])
-    total = F.sum("failed").over(Window.partitionBy()).alias("total_failed")
-    return out.select("platform", "sent", "retracted", "failed", total)
+    return outcome_summary(src.ledger.where(utc_date("sent_at") == F.lit(day)))
+
+
+def outcome_summary(rows: DataFrame) -> DataFrame:
+    """Sent, retracted and failed rows per platform, zeros included, and failures of both.
+
+    One global aggregate (partial per task) unfolded into one row per
+    platform: no window over a single partition and no join.
+    """
+    counts = {}
+    aggs = []
+    for p in PLATFORMS:
+        for status in (SENT, RETRACTED, FAILED):
+            name = f"{p}_{status}"
+            counts[(p, status)] = F.col(name)
+            aggs.append(F.count_if((F.col("platform") == p) & (F.col("status") == status)).alias(name))
+    total = counts[(PLATFORMS[0], FAILED)] + counts[(PLATFORMS[1], FAILED)]
+    per_platform = F.array(*[
+        F.struct(F.lit(p).alias("platform"), counts[(p, SENT)].alias("sent"),
+                 counts[(p, RETRACTED)].alias("retracted"), counts[(p, FAILED)].alias("failed"),
+                 total.alias("total_failed"))
+        for p in PLATFORMS])
+    return rows.agg(*aggs).select(F.inline(per_platform))
 
 
 def net_conversion_value_daily(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
@@ -251,10 +265,13 @@ def refund_original_anomalies(spark: SparkSession, source_dir: str, config: Sync
                                        "original_conversion_time")
     later = m.where(F.col("original_conversion_time") > F.col("conversion_time")).select(
         "event_id", "platform", F.lit("original_after_refund").alias("anomaly"), "original_event_id")
-    retracted = src.ledger.where(F.col("status") == RETRACTED).select(
-        F.col("event_id").alias("retracting_id"), "platform", "original_event_id").distinct()
-    already = (m.join(retracted, ["platform", "original_event_id"], "inner")
-               .where(F.col("retracting_id") != F.col("event_id"))
+    # One row per retracted original: how many distinct refunds retracted it, and one of them. A match is
+    # flagged when some other refund did, without pairing every match with every retraction.
+    retracted = src.ledger.where((F.col("status") == RETRACTED) & F.col("event_id").isNotNull()).groupBy(
+        "platform", "original_event_id").agg(F.count_distinct("event_id").alias("_by"),
+                                             F.min("event_id").alias("_one"))
+    other = (F.col("_by") > 1) | (F.col("_one") != F.col("event_id"))
+    already = (m.join(retracted, ["platform", "original_event_id"], "inner").where(other)
                .select("event_id", "platform", F.lit("original_already_retracted").alias("anomaly"),
                        "original_event_id"))
     sharing = m.groupBy("platform", "original_event_id").agg(F.count_distinct("event_id").alias("refunds"))

@@ -20,15 +20,16 @@ day rewrites the same partitions instead of duplicating them, and
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickback.config import CONVERSION, FAILED, PLATFORMS, RETRACTED, RETRACTION, SENT, SyncConfig
+from clickback.config import CONVERSION, RETRACTION, SyncConfig
 from clickback.operators.attribution import resolve_actions
 from clickback.operators.batching import assign_batches, batch_id
 from clickback.operators.delivery import Transport, deliver_batches, request_bodies
 from clickback.operators.outcomes import outcome_ledger_rows
 from clickback.plans.delivery import queued_rows
+from clickback.plans.monitoring import outcome_summary
 from clickback.schemas import OUTBOX, OUTBOX_COLUMNS, RESPONSES
 from clickback.session import checkpoint_root
 from clickback.sources.ledger import append_ledger, ensure_ledger, path_exists, read_ledger
@@ -147,13 +148,7 @@ class RunResult:
 
 def summarize(spark: SparkSession, appended: DataFrame) -> DataFrame:
     """Sent, retracted and failed rows per platform, zeros included, and total failures."""
-    counts = appended.groupBy("platform").agg(
-        F.count_if(F.col("status") == SENT).alias("sent"),
-        F.count_if(F.col("status") == RETRACTED).alias("retracted"),
-        F.count_if(F.col("status") == FAILED).alias("failed"))
-    out = spark.createDataFrame([(p,) for p in PLATFORMS], "platform string").join(counts, "platform", "left") \
-        .fillna(0, subset=["sent", "retracted", "failed"])
-    return out.withColumn("total_failed", F.sum("failed").over(Window.partitionBy()))
+    return outcome_summary(appended)
 
 
 def sync_run(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, transport: Transport,
