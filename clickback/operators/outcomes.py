@@ -53,15 +53,18 @@ def _row_errors(resp: DataFrame, errors: Column, index: Column, message: Column)
     exploded = resp.select(*BATCH_KEY, F.posexplode(errors).alias("pos", "err"))
     named = exploded.select(*BATCH_KEY, "pos", index.alias("batch_index"), message.alias("message")) \
         .where(F.col("batch_index").isNotNull())
-    return named.groupBy(*BATCH_KEY, "batch_index").agg(F.max_by("message", "pos").alias("row_message"))
+    last = F.max_by(F.struct(F.col("message").alias("m")), "pos")
+    return named.groupBy(*BATCH_KEY, "batch_index").agg(last.alias("_last")).select(
+        *BATCH_KEY, "batch_index", F.col("_last.m").alias("row_message"), F.lit(True).alias("row_named"))
 
 
 def _join_outcomes(queued: DataFrame, resp: DataFrame, errors: DataFrame, batch_fail: Column,
                    keep: list[str]) -> DataFrame:
     rows = queued.join(resp, BATCH_KEY, "inner")
     rows = rows.join(errors, [*BATCH_KEY, "batch_index"], "left")
-    message = F.coalesce(batch_fail, F.col("row_message"), F.lit(OK))
-    success = batch_fail.isNull() & F.col("row_message").isNull()
+    named = F.coalesce(F.col("row_named"), F.lit(False))
+    message = F.when(batch_fail.isNotNull(), batch_fail).when(named, F.col("row_message")).otherwise(F.lit(OK))
+    success = batch_fail.isNull() & ~named
     return rows.select(*keep, success.alias("success"), message.alias("message"))
 
 

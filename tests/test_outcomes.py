@@ -82,3 +82,12 @@ def test_repeated_and_missing_answers(spark):
     ], RESPONSES)
     rows = google_outcomes(outbox, responses).collect()
     assert len(rows) == 3 and all(r["success"] for r in rows)
+
+
+def test_error_without_message_still_fails_its_row(spark):
+    cases = [(("conversion", 200, '{"partial_failure_error":{"details":[{"errors":[{"location":'
+                                  '{"field_path_elements":[{"field_name":"conversions","index":1}]}}]}]}}',
+               None, None), [(True, "OK"), (False, None), (True, "OK")])]
+    outbox, responses = _tables(spark, "google_ads", cases)
+    got = {r["batch_index"]: (r["success"], r["message"]) for r in google_outcomes(outbox, responses).collect()}
+    assert [got[i] for i in range(3)] == cases[0][1]
