@@ -63,6 +63,14 @@ def route_refunds(matches: DataFrame) -> DataFrame:
     return matches.where(F.col("platform").isin(GOOGLE, MICROSOFT))
 
 
+def default_action_names(spark) -> DataFrame:
+    """The built-in action and goal names, for deployments without a name table."""
+    from clickback.config import DEFAULT_ACTION_NAMES
+
+    rows = [(platform, event_type, name) for (platform, event_type), name in DEFAULT_ACTION_NAMES.items()]
+    return spark.createDataFrame(rows, "platform string, event_type string, action_name string")
+
+
 def resolve_actions(pairs: DataFrame, action_names: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach ``action_name``, Google ``resource_name`` and a ``resolved`` flag.
 
@@ -71,7 +79,7 @@ def resolve_actions(pairs: DataFrame, action_names: DataFrame, catalog: DataFram
     resolve stay, flagged, so they can be held back and reported. Both lookup
     tables are checked for size before they are broadcast.
     """
-    names = action_names.select("platform", "event_type", "action_name").dropDuplicates(["platform", "event_type"])
+    names = action_names.groupBy("platform", "event_type").agg(F.min("action_name").alias("action_name"))
     resources = catalog.groupBy(F.col("name").alias("action_name")).agg(F.min("resource_name").alias("resource_name"))
     out = (
         pairs.join(broadcast_if_small(names), ["platform", "event_type"], "left")

@@ -64,9 +64,11 @@ def batch_id(run_tag: str) -> F.Column:
 
 
 def build_requests(payloads: DataFrame, cfg: SyncConfig | None = None) -> DataFrame:
-    """One row per batch: the batch's payloads in batch order plus the platform flags.
+    """One row per batch: event ids and payloads in batch order, size, platform flags, cap check.
 
-    Batches are capped by construction, so collecting one batch is bounded.
+    ``payloads`` has platform, kind, batch_id, batch_index, event_id and
+    payload. Batches are capped by construction, so collecting one batch is
+    bounded.
     """
     cfg = cfg or SyncConfig()
     grouped = payloads.groupBy("platform", "kind", "batch_id").agg(
@@ -88,18 +90,6 @@ def build_requests(payloads: DataFrame, cfg: SyncConfig | None = None) -> DataFr
 
 def outbox_requests(outbox: DataFrame, cfg: SyncConfig | None = None) -> DataFrame:
     """Request summary per outbox batch: ordered event ids, size, flags, cap check."""
-    cfg = cfg or SyncConfig()
-    grouped = outbox.groupBy("platform", "kind", "batch_id").agg(
-        F.array_sort(F.collect_list(F.struct("batch_index", "event_id"))).alias("items"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    is_google = F.col("platform") == GOOGLE
-    cap = F.when(is_google, F.lit(cfg.google_batch_size)).otherwise(F.lit(cfg.microsoft_batch_size))
-    return grouped.select(
-        "platform", "kind", "batch_id",
-        F.transform("items", lambda x: x["event_id"]).alias("event_ids"),
-        "n_rows",
-        F.when(is_google, F.lit(True)).alias("partial_failure"),
-        F.when(~is_google, F.lit(True)).alias("continue_on_validation_error"),
-        (F.col("n_rows") > cap).alias("over_cap"),
-    )
+    rows = outbox.select("platform", "kind", "batch_id", "batch_index", "event_id",
+                         F.lit(None).cast("string").alias("payload"))
+    return build_requests(rows, cfg).drop("payloads")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickback.config import GOOGLE, RETRACTION, SyncConfig
 from clickback.operators import payloads as pl
+from clickback.operators.batching import build_requests
 
 RESPONSE_SCHEMA = ("platform string, kind string, batch_id string, http_status int, body string, "
                    "error_kind string, error_text string, received_at timestamp")
@@ -47,17 +48,16 @@ def request_bodies(outbox: DataFrame, catalog: DataFrame, users: DataFrame, cfg:
     g_retr = pl.google_retraction_json(pl.google_retractions(outbox, catalog, keep_position=True))
     m_conv = pl.microsoft_json(pl.microsoft_conversions(outbox, users, cfg, keep_position=True))
     m_retr = pl.microsoft_json(pl.microsoft_retractions(outbox, cfg, keep_position=True))
-    key = ["platform", "kind", "batch_id", "batch_index", "payload"]
-    items = g_conv.select(*key).unionByName(g_retr.select(*key)).unionByName(m_conv.select(*key)) \
-        .unionByName(m_retr.select(*key))
-    grouped = items.groupBy("platform", "kind", "batch_id").agg(
-        F.array_sort(F.collect_list(F.struct("batch_index", "payload"))).alias("items"))
-    joined = F.array_join(F.transform("items", lambda x: x["payload"]), ",")
+    key = ["platform", "kind", "batch_id", "batch_index", "event_id", "payload"]
+    items = g_conv.select(*key).unionByName(g_retr.select(*key)) \
+        .unionByName(m_conv.select(*key)).unionByName(m_retr.select(*key))
+    batches = build_requests(items, cfg)
+    joined = F.array_join(F.col("payloads"), ",")
     google_list = F.when(F.col("kind") == RETRACTION, F.lit("conversion_adjustments")).otherwise(F.lit("conversions"))
     google_body = F.concat(F.lit('{"customer_id":"'), F.lit(customer_id), F.lit('","partial_failure":true,"'),
                            google_list, F.lit('":['), joined, F.lit("]}"))
     microsoft_body = F.concat(F.lit('{"data":['), joined, F.lit('],"continueOnValidationError":true}'))
-    return grouped.select("platform", "kind", "batch_id",
+    return batches.select("platform", "kind", "batch_id",
                           F.when(F.col("platform") == GOOGLE, google_body).otherwise(microsoft_body).alias("request"))
 
 

@@ -232,9 +232,14 @@ def pending_counts(spark: SparkSession, source_dir: str, config: SyncConfig | No
 def conversion_sync_dry_run(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
     """What a run would send per family and platform; sends and writes nothing."""
     src, cfg = open_run(spark, source_dir, config)
-    pairs = pending_pairs(src, cfg).groupBy(family_of("event_type").alias("family"), "platform") \
+    return dry_run_counts(spark, src, cfg)
+
+
+def dry_run_counts(spark: SparkSession, src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None) -> DataFrame:
+    """Pending pairs per family and platform, and distinct pending retractions, zeros included."""
+    pairs = pending_pairs(src, cfg, ledger).groupBy(family_of("event_type").alias("family"), "platform") \
         .agg(F.count(F.lit(1)).alias("pending"))
-    refunds = unsent_refund_rows(src, cfg).select("event_id", "platform").distinct() \
+    refunds = unsent_refund_rows(src, cfg, ledger).select("event_id", "platform").distinct() \
         .groupBy(F.lit(REFUND).alias("family"), "platform").agg(F.count(F.lit(1)).alias("pending"))
     grid = labels(spark, [(f, p) for f in FAMILIES + (REFUND,) for p in (GOOGLE, MICROSOFT)],
                   "family string, platform string")

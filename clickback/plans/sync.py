@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickback.config import CONVERSION, RETRACTION, SyncConfig
-from clickback.operators.attribution import resolve_actions
+from clickback.operators.attribution import default_action_names, resolve_actions
 from clickback.operators.batching import assign_batches, batch_id
 from clickback.operators.delivery import Transport, deliver_batches, request_bodies
 from clickback.operators.outcomes import outcome_ledger_rows
 from clickback.plans.delivery import queued_rows
 from clickback.plans.monitoring import outcome_summary
-from clickback.schemas import OUTBOX, OUTBOX_COLUMNS, RESPONSES
+from clickback.schemas import LEDGER, OUTBOX, OUTBOX_COLUMNS, RESPONSES
 from clickback.session import checkpoint_root
 from clickback.sources.ledger import append_ledger, ensure_ledger, path_exists, read_ledger
 from clickback.sources.tables import Sources, conform
@@ -85,7 +85,8 @@ def outbox_rows(src: Sources, cfg: SyncConfig, tag: str, kinds=(CONVERSION, RETR
     retractions carry the original's action name.
     """
     queued = queued_rows(src, cfg, ledger).where(F.col("kind").isin(*kinds))
-    resolved = resolve_actions(queued.where(F.col("kind") == CONVERSION), src.action_names, src.action_catalog)
+    names = src.action_names if src.has("conversion_action_names") else default_action_names(src.spark)
+    resolved = resolve_actions(queued.where(F.col("kind") == CONVERSION), names, src.action_catalog)
     held_back = resolved.where(~F.col("resolved"))
     conversions = resolved.where(F.col("resolved")).withColumn("conversion_action", F.col("action_name"))
     retractions = queued.where(F.col("kind") == RETRACTION).withColumn(
@@ -153,7 +154,19 @@ def summarize(spark: SparkSession, appended: DataFrame) -> DataFrame:
 
 def sync_run(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, transport: Transport,
              customer_id: str = "") -> RunResult:
-    """One daily run: conversions, then refund retractions against the updated ledger."""
+    """One daily run: conversions, then refund retractions against the updated ledger.
+
+    With ``cfg.dry_run`` nothing is written or sent: the summary holds the
+    pending counts per family and platform and nothing is appended.
+    """
+    if cfg.dry_run:
+        from clickback.plans.selections import dry_run_counts
+
+        ledger = read_ledger(spark, store.ledger) if path_exists(spark, store.ledger) else None
+        counts = dry_run_counts(spark, src, cfg, ledger)
+        empty = spark.createDataFrame([], LEDGER)
+        return RunResult(empty, spark.createDataFrame([], "event_type string, event_id string, platform string"),
+                         counts)
     ensure_ledger(spark, store.ledger)
     ledger = read_ledger(spark, store.ledger)
     step = run_tag(cfg, CONVERSION)

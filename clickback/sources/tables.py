@@ -89,7 +89,14 @@ class Sources:
         return self._cache[name]
 
     def has(self, name: str) -> bool:
-        return name in self.locations
+        """Whether the table is configured and present (already read, or its path exists)."""
+        if name in self._cache:
+            return True
+        if name not in self.locations:
+            return False
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.locations[name])
+        return bool(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
     @property
     def trials(self) -> DataFrame:
