@@ -13,16 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickback.config import GOOGLE, SyncConfig
-from clickback.operators.joins import broadcast_if_small
+from clickback.config import CONVERSION, GOOGLE, PLATFORMS, RETRACTION, SyncConfig
+from clickback.operators.joins import BROADCAST_ROW_LIMIT
 
 
 def sequence_within(df: DataFrame, group_cols: list[str], order_cols: list[str], ranges: int | None = None,
-                    out: str = "seq") -> DataFrame:
+                    out: str = "seq", max_groups: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row in its group, ordered by ``order_cols``.
 
     ``group_cols`` + ``order_cols`` must identify rows uniquely for the result
-    to be deterministic.
+    to be deterministic. The offset table has one row per (range, group); with
+    ``max_groups`` known it has at most ``ranges * max_groups`` rows and is
+    broadcast on that bound, otherwise the optimizer sizes the join at run time.
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,8 +35,9 @@ def sequence_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     counts = ranged.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    bounded = max_groups is not None and n * max_groups <= BROADCAST_ROW_LIMIT
     return (
-        local.join(broadcast_if_small(offsets), ["_range", *group_cols], "inner")
+        local.join(F.broadcast(offsets) if bounded else offsets, ["_range", *group_cols], "inner")
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_range", "_local", "_offset")
     )
@@ -48,7 +51,9 @@ def assign_batches(rows: DataFrame, cfg: SyncConfig | None = None, ranges: int |
     one batch, no batch exceeds its cap, only the last batch may be short.
     """
     cfg = cfg or SyncConfig()
-    numbered = sequence_within(rows, ["platform", "kind"], ["event_id", "event_type"], ranges)
+    known = rows.where(F.col("platform").isin(*PLATFORMS) & F.col("kind").isin(CONVERSION, RETRACTION))
+    numbered = sequence_within(known, ["platform", "kind"], ["event_id", "event_type"], ranges,
+                               max_groups=len(PLATFORMS) * 2)
     cap = F.when(F.col("platform") == GOOGLE, F.lit(cfg.google_batch_size)).otherwise(F.lit(cfg.microsoft_batch_size))
     return (
         numbered.withColumn("batch_number", F.floor(F.col("seq") / cap).cast("int"))

@@ -1,0 +1,113 @@
+-- The outbox of the run of 2026-01-01: resolved pending conversions and pending retractions, batched per
+-- platform and kind (2000 Google, 1000 Microsoft) by event id, then event type; batch ids in the form
+-- '<run day>-delivery:<platform>:<kind>:<batch number, 6 digits>'.
+WITH events AS (
+    SELECT event_id, 'trial_start' AS event_type, 'trial_start' AS family, user_id,
+           trial_started_at AS conversion_time, CAST(0.0 AS DOUBLE) AS conversion_value
+    FROM trials
+    WHERE trial_started_at >= TIMESTAMPTZ '2025-12-02 00:00:00+00'
+    UNION ALL
+    SELECT payment_id, event_type,
+           CASE WHEN event_type IN ('monthly_subscription', 'yearly_subscription') THEN 'subscription'
+                ELSE event_type END,
+           user_id, payment_at, amount
+    FROM (
+        SELECT *,
+               CASE WHEN payment_source = 'subscription' AND billing_frequency = 'annual' THEN 'yearly_subscription'
+                    WHEN payment_source = 'subscription' THEN 'monthly_subscription'
+                    WHEN plan_code = '10' THEN 'chat_purchase'
+                    ELSE 'document_purchase' END AS event_type
+        FROM payments
+        WHERE payment_at >= TIMESTAMPTZ '2025-12-02 00:00:00+00' AND payment_status = 'completed' AND amount > 0
+          AND ((payment_source = 'subscription' AND payment_type = 'initial_subscription')
+               OR (payment_type = 'order' AND payment_source = 'order')))
+),
+failed_counts AS (
+    SELECT CASE WHEN event_type IN ('monthly_subscription', 'yearly_subscription') THEN 'subscription'
+                ELSE event_type END AS family,
+           event_id, platform, COUNT(*) AS fail_count
+    FROM ad_conversion_log
+    WHERE status = 'failed'
+    GROUP BY ALL
+),
+ids AS (
+    SELECT e.*, du.conversion_gclid, du.conversion_msclkid, da.first_touch_gclid, da.first_touch_msclkid,
+           COALESCE(du.conversion_gclid, da.first_touch_gclid) AS gclid,
+           COALESCE(du.conversion_msclkid, da.first_touch_msclkid) AS msclkid,
+           du.email, du.first_name, du.last_name, du.city, du.state, du.country, du.zip_code
+    FROM events e
+    LEFT JOIN dim_users du ON e.user_id = du.user_id
+    LEFT JOIN dim_attribution da ON e.user_id = da.user_id
+),
+pending AS (
+    SELECT event_type, event_id, platform, MIN(user_id) AS user_id, MIN(click_id) AS click_id,
+           MIN(conversion_time) AS conversion_time, MIN(conversion_value) AS conversion_value,
+           MIN(family) AS family
+    FROM (
+        SELECT event_type, event_id, family, 'google_ads' AS platform, user_id, gclid AS click_id,
+               conversion_time, conversion_value
+        FROM ids WHERE gclid IS NOT NULL AND gclid <> ''
+        UNION ALL
+        SELECT event_type, event_id, family, 'microsoft_ads', user_id, msclkid, conversion_time, conversion_value
+        FROM ids WHERE msclkid IS NOT NULL AND msclkid <> '') r
+    WHERE NOT EXISTS (SELECT 1 FROM ad_conversion_log l
+                      WHERE l.event_id = r.event_id AND l.platform = r.platform AND l.status = 'sent')
+      AND NOT EXISTS (SELECT 1 FROM failed_counts f
+                      WHERE f.event_id = r.event_id AND f.platform = r.platform AND f.family = r.family
+                        AND f.fail_count >= 3)
+    GROUP BY event_type, event_id, platform
+),
+refund_failures AS (
+    SELECT event_id, platform, COUNT(*) AS fail_count
+    FROM ad_conversion_log WHERE event_type = 'refund' AND status = 'failed' GROUP BY ALL
+),
+originals AS (
+    SELECT * FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, platform
+                                     ORDER BY conversion_time DESC, event_id DESC, sent_at DESC NULLS LAST) AS rn
+        FROM ad_conversion_log WHERE status = 'sent' AND event_type <> 'refund' AND user_id IS NOT NULL)
+    WHERE rn = 1
+),
+unsent_refunds AS (
+    SELECT p.payment_id AS event_id, o.platform, p.user_id, o.click_id, p.payment_at AS conversion_time,
+           p.amount AS conversion_value, o.event_id AS original_event_id,
+           o.conversion_action AS original_conversion_action
+    FROM payments p JOIN originals o ON p.user_id = o.user_id
+    WHERE p.payment_at >= TIMESTAMPTZ '2025-12-02 00:00:00+00' AND p.payment_type IN ('refund', 'order_refund') AND p.amount < 0
+      AND NOT EXISTS (SELECT 1 FROM ad_conversion_log l WHERE l.event_id = p.payment_id
+                      AND l.platform = o.platform AND l.status IN ('sent', 'retracted'))
+      AND NOT EXISTS (SELECT 1 FROM refund_failures f WHERE f.event_id = p.payment_id
+                      AND f.platform = o.platform AND f.fail_count >= 3)
+),
+names AS (SELECT platform, event_type, MIN(action_name) AS action_name FROM conversion_action_names GROUP BY ALL),
+resources AS (SELECT name, MIN(resource_name) AS resource_name FROM google_action_catalog GROUP BY name),
+conversions AS (
+    SELECT pe.platform, 'conversion' AS kind, pe.event_type, pe.event_id, pe.user_id, pe.click_id,
+           pe.conversion_time, pe.conversion_value, n.action_name AS conversion_action,
+           CAST(NULL AS VARCHAR) AS original_event_id
+    FROM pending pe
+    JOIN names n ON n.platform = pe.platform AND n.event_type = pe.event_type
+    LEFT JOIN resources r ON r.name = n.action_name
+    WHERE pe.platform <> 'google_ads' OR r.resource_name IS NOT NULL
+),
+retractions AS (
+    SELECT platform, 'retraction' AS kind, 'refund' AS event_type, event_id,
+           arg_min(user_id, (conversion_time, original_event_id)) AS user_id,
+           arg_min(click_id, (conversion_time, original_event_id)) AS click_id,
+           MIN(conversion_time) AS conversion_time,
+           arg_min(conversion_value, (conversion_time, original_event_id)) AS conversion_value,
+           arg_min(original_conversion_action, (conversion_time, original_event_id)) AS conversion_action,
+           arg_min(original_event_id, (conversion_time, original_event_id)) AS original_event_id
+    FROM unsent_refunds GROUP BY platform, event_id
+),
+queued AS (SELECT * FROM conversions UNION ALL SELECT * FROM retractions),
+numbered AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY platform, kind ORDER BY event_id, event_type) - 1 AS seq,
+           CASE WHEN platform = 'google_ads' THEN 2000 ELSE 1000 END AS cap
+    FROM queued
+)
+SELECT platform, kind,
+       '20260101-delivery:' || platform || ':' || kind || ':' || lpad(CAST(seq // cap AS VARCHAR), 6, '0') AS batch_id,
+       CAST(seq % cap AS INTEGER) AS batch_index, event_id, event_type, user_id, click_id, conversion_time,
+       conversion_value, conversion_action, original_event_id, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS prepared_at
+FROM numbered
