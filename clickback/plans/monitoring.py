@@ -85,6 +85,14 @@ def outcome_summary(rows: DataFrame) -> DataFrame:
     return rows.agg(*aggs).select(F.inline(per_platform))
 
 
+def outcome_counts(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Sent, retracted and failed rows per ``by`` (e.g. run step, event type, batch)."""
+    return rows.groupBy(*by).agg(
+        F.count_if(F.col("status") == SENT).alias("sent"),
+        F.count_if(F.col("status") == RETRACTED).alias("retracted"),
+        F.count_if(F.col("status") == FAILED).alias("failed"))
+
+
 def net_conversion_value_daily(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
     """Value delivered per UTC send day and platform, net of retracted refunds."""
     src, _ = open_run(spark, source_dir, config, clock=False)

@@ -19,6 +19,7 @@ day rewrites the same partitions instead of duplicating them, and
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,8 +121,10 @@ def deliver_outbox(spark: SparkSession, src: Sources, cfg: SyncConfig, store: St
     todo = outbox.join(answered, key, "left_anti")
     requests = request_bodies(todo, src.action_catalog, src.dim_users, cfg, customer_id)
     responses = deliver_batches(requests, transport, parallelism)
-    (responses.withColumn("run_id", F.lit(tag)).write.mode("append").partitionBy("run_id")
-     .parquet(store.responses))
+    attempt = uuid.uuid4().hex
+    (responses.withColumn("run_id", F.lit(tag)).withColumn("attempt", F.lit(attempt))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id", "attempt").parquet(store.responses))
     return read_responses(spark, store, tag)
 
 
@@ -197,6 +200,7 @@ def seed_run(spark: SparkSession, store: Store, tag: str, outbox: DataFrame,
     _write_run(outbox.select(*OUTBOX_COLUMNS), store.outbox, tag)
     if responses is not None:
         (responses.select(*[f.name for f in RESPONSES.fields]).withColumn("run_id", F.lit(tag))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+         .withColumn("attempt", F.lit("seed"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "attempt")
          .parquet(store.responses))
 

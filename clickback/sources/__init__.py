@@ -1,5 +1,5 @@
 """Table readers with declared schemas and the delivery ledger store."""
 
-from clickback.sources.tables import Sources, load_sources, read_table
+from clickback.sources.tables import Sources, load_sources, read_table, scan_sources
 
-__all__ = ["Sources", "load_sources", "read_table"]
+__all__ = ["Sources", "load_sources", "read_table", "scan_sources"]

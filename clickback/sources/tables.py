@@ -148,6 +148,18 @@ class Sources:
         return Sources(self.spark, locations, self.fmt)
 
 
+def scan_sources(spark: SparkSession, locations: dict[str, str], fmt: str = "parquet") -> Sources:
+    """Sources at explicit locations (tables may live in different places).
+
+    Unknown table names are rejected; each table is read with its declared
+    schema on first use.
+    """
+    unknown = sorted(set(locations) - set(TABLE_SCHEMAS))
+    if unknown:
+        raise KeyError(f"unknown tables: {unknown}")
+    return Sources(spark, dict(locations), fmt)
+
+
 def load_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Sources:
     """Sources laid out as ``<source_dir>/<table>.<fmt>``."""
     base = source_dir.rstrip("/")

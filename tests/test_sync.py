@@ -71,3 +71,31 @@ def test_run_records_each_pair_then_retracts(spark, scratch):
     again = sync.sync_run(spark, src, replace(cfg, as_of=AS_OF + timedelta(days=1)), store, accepting_transport())
     assert again.appended.count() == 0
     assert ledger_store.read_ledger(spark, store.ledger).count() == 7
+
+
+def test_incremental_sync_restart_sends_nothing_twice(spark, scratch):
+    from clickback.streaming.jobs import incremental_sync
+
+    folder = _warehouse(spark, f"{scratch}/wh")
+    src = load_sources(spark, folder)
+    store = sync.Store.under(f"{scratch}/store")
+    cfg = SyncConfig(as_of=AS_OF)
+    progress = f"{scratch}/progress"
+    for _ in range(2):
+        incremental_sync(spark, src, cfg, store, f"{folder}/trials.parque[t]", f"{folder}/payments.parque[t]",
+                         progress, accepting_transport()).awaitTermination()
+    sent = ledger_store.read_ledger(spark, store.ledger).where("status = 'sent'")
+    pairs = [(r["event_id"], r["platform"]) for r in sent.collect()]
+    assert sorted(pairs) == sorted(set(pairs)) and len(pairs) == 5
+
+
+def test_outcome_counts_and_explicit_sources(spark, scratch):
+    from clickback.plans.monitoring import outcome_counts
+    from clickback.sources.tables import scan_sources
+
+    folder = _warehouse(spark, f"{scratch}/wh")
+    src = scan_sources(spark, {"trials": f"{folder}/trials.parquet"})
+    assert src.trials.count() == 2 and not src.has("payments")
+    rows = spark.createDataFrame([("a", "sent"), ("a", "failed"), ("b", "retracted")], "event_type string, status string")
+    got = {r["event_type"]: (r["sent"], r["retracted"], r["failed"]) for r in outcome_counts(rows, ["event_type"]).collect()}
+    assert got == {"a": (1, 0, 1), "b": (0, 1, 0)}
