@@ -6,7 +6,7 @@
     python -m clickback resume --warehouse DIR --store DIR --tag TAG --transport package.module:function
 
 Jobs are the ``(spark, source_dir, config)`` functions of ``clickback.plans``.
-Results are shown, or written as Parquet with ``--out``.
+Results are shown, or written as Parquet with ``--out`` (a path that must not exist yet).
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def _config(args) -> SyncConfig:
 
 def _emit(df, out: str | None) -> None:
     if out:
-        df.write.mode("overwrite").parquet(out)
+        df.write.mode("errorifexists").parquet(out)
     else:
         df.show(50, truncate=False)
 

@@ -1,9 +1,9 @@
 """A stored delivery-state table updated by key, one ledger day at a time.
 
-Parquet has no MERGE, so the table is versioned: ``<location>/v=<n>/state``
-holds the full state and ``<location>/v=<n>/applied`` the keys of the
-batches merged into it; a version counts only once its ``_COMMITTED`` marker
-exists. An upsert reads the newest committed version, merges the new rows'
+Parquet has no MERGE, so the table is versioned: ``<location>/v=<n>-<id>/state``
+holds the full state and ``.../applied`` the keys of the batches merged into
+it; a version counts only once its ``_COMMITTED`` marker exists. Every attempt
+writes a new folder, so nothing is ever overwritten or removed. An upsert reads the newest committed version, merges the new rows'
 aggregate by (event_id, platform) - untouched keys keep their row - and
 commits the next version. Re-applying a batch whose key is already recorded
 changes nothing, and a crash before the marker leaves the previous version
@@ -12,6 +12,8 @@ current.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,7 +26,7 @@ MARKER = "_COMMITTED"
 QUARANTINE = StructType(LEDGER.fields + [StructField("reason", StringType()), StructField("run_id", StringType())])
 
 
-def _committed_versions(spark: SparkSession, location: str) -> list[int]:
+def _committed_versions(spark: SparkSession, location: str) -> list[tuple[int, str]]:
     if not path_exists(spark, location):
         return []
     fs, path = _fs_path(spark, location)
@@ -32,7 +34,7 @@ def _committed_versions(spark: SparkSession, location: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(status.getPath().suffix(f"/{MARKER}")):
-            versions.append(int(name[2:]))
+            versions.append((int(name[2:].split("-")[0]), name))
     return sorted(versions)
 
 
@@ -41,9 +43,9 @@ def current_state(spark: SparkSession, location: str) -> tuple[int, DataFrame, s
     versions = _committed_versions(spark, location)
     if not versions:
         return 0, spark.createDataFrame([], STATE), set()
-    v = versions[-1]
-    state = spark.read.schema(STATE).parquet(f"{location}/v={v}/state").select(*STATE_COLUMNS)
-    applied = {r["batch_key"] for r in spark.read.parquet(f"{location}/v={v}/applied").collect()}
+    v, folder = versions[-1]
+    state = spark.read.schema(STATE).parquet(f"{location}/{folder}/state").select(*STATE_COLUMNS)
+    applied = {r["batch_key"] for r in spark.read.parquet(f"{location}/{folder}/applied").collect()}
     return v, state, applied
 
 
@@ -57,11 +59,11 @@ def upsert_state(spark: SparkSession, location: str, rows: DataFrame, batch_key:
     if batch_key in applied:
         return prior
     merged = merge_states(prior, state_of(rows)) if v else state_of(rows)
-    target = f"{location}/v={v + 1}"
-    merged.write.mode("overwrite").parquet(f"{target}/state")
+    target = f"{location}/v={v + 1:06d}-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(f"{target}/state")
     keys = sorted(applied | {batch_key})
     spark.createDataFrame([(k,) for k in keys], "batch_key string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{target}/applied")
+        .write.parquet(f"{target}/applied")
     fs, path = _fs_path(spark, f"{target}/{MARKER}")
     fs.create(path, True).close()
     return spark.read.schema(STATE).parquet(f"{target}/state").select(*STATE_COLUMNS)
