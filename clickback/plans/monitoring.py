@@ -359,3 +359,40 @@ def quarantine_invalid_ledger_rows(spark: SparkSession, source_dir: str,
     src, _ = open_run(spark, source_dir, config, clock=False)
     return quarantine_rules(src.ledger).select("event_id", "platform", "status", "sent_at", "reason")
 
+
+
+def delivery_batch_latency(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
+    """Seconds from outbox preparation to the stored answer, per platform and kind.
+
+    One row per (platform, kind) with answered batches: batches, and the
+    average and greatest delay, where a batch's delay runs from its earliest
+    ``prepared_at`` to its latest answer.
+    """
+    from clickback.operators.outcomes import latest_responses
+
+    src, _ = open_run(spark, source_dir, config, clock=False)
+    key = ["platform", "kind", "batch_id"]
+    prepared = src.outbox.groupBy(*key).agg(F.min("prepared_at").alias("prepared_at"))
+    answered = latest_responses(src.responses).select(*key, "received_at")
+    delay = (F.unix_micros("received_at") - F.unix_micros("prepared_at")) / 1_000_000
+    return (prepared.join(answered, key, "inner").withColumn("delay", delay)
+            .groupBy("platform", "kind")
+            .agg(F.count(F.lit(1)).alias("batches"), F.avg("delay").alias("avg_seconds"),
+                 F.max("delay").alias("max_seconds")))
+
+
+def expiring_pending_pairs(spark: SparkSession, source_dir: str, config: SyncConfig | None = None,
+                           days: int = 7) -> DataFrame:
+    """Pending pairs that leave the lookback within ``days`` days: the conversions about to be lost.
+
+    Per platform and family: pairs whose event time falls before the cutoff
+    ``days`` days from now, and the conversion value they carry.
+    """
+    from clickback.plans.selections import pending_pairs
+
+    src, cfg = open_run(spark, source_dir, config)
+    horizon = cfg.cutoff + timedelta(days=days)
+    return (pending_pairs(src, cfg).where(F.col("conversion_time") < F.lit(horizon))
+            .groupBy("platform", family_of("event_type").alias("family"))
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.coalesce(F.sum("conversion_value"), F.lit(0.0)).alias("value")))

@@ -1,0 +1,61 @@
+-- Pending pairs of the run of 2026-01-01 whose event time is before 2025-12-09 (the 30-day cutoff plus
+-- 7 days): they leave the lookback within a week. Per platform and family: pairs and value.
+WITH events AS (
+    SELECT event_id, 'trial_start' AS event_type, 'trial_start' AS family, user_id,
+           trial_started_at AS conversion_time, CAST(0.0 AS DOUBLE) AS conversion_value
+    FROM trials
+    WHERE trial_started_at >= TIMESTAMPTZ '2025-12-02 00:00:00+00'
+    UNION ALL
+    SELECT payment_id, event_type,
+           CASE WHEN event_type IN ('monthly_subscription', 'yearly_subscription') THEN 'subscription'
+                ELSE event_type END,
+           user_id, payment_at, amount
+    FROM (
+        SELECT *,
+               CASE WHEN payment_source = 'subscription' AND billing_frequency = 'annual' THEN 'yearly_subscription'
+                    WHEN payment_source = 'subscription' THEN 'monthly_subscription'
+                    WHEN plan_code = '10' THEN 'chat_purchase'
+                    ELSE 'document_purchase' END AS event_type
+        FROM payments
+        WHERE payment_at >= TIMESTAMPTZ '2025-12-02 00:00:00+00' AND payment_status = 'completed' AND amount > 0
+          AND ((payment_source = 'subscription' AND payment_type = 'initial_subscription')
+               OR (payment_type = 'order' AND payment_source = 'order')))
+),
+failed_counts AS (
+    SELECT CASE WHEN event_type IN ('monthly_subscription', 'yearly_subscription') THEN 'subscription'
+                ELSE event_type END AS family,
+           event_id, platform, COUNT(*) AS fail_count
+    FROM ad_conversion_log
+    WHERE status = 'failed'
+    GROUP BY ALL
+),
+ids AS (
+    SELECT e.*, du.conversion_gclid, du.conversion_msclkid, da.first_touch_gclid, da.first_touch_msclkid,
+           COALESCE(du.conversion_gclid, da.first_touch_gclid) AS gclid,
+           COALESCE(du.conversion_msclkid, da.first_touch_msclkid) AS msclkid,
+           du.email, du.first_name, du.last_name, du.city, du.state, du.country, du.zip_code
+    FROM events e
+    LEFT JOIN dim_users du ON e.user_id = du.user_id
+    LEFT JOIN dim_attribution da ON e.user_id = da.user_id
+),
+pending AS (
+    SELECT event_type, event_id, platform, MIN(user_id) AS user_id, MIN(click_id) AS click_id,
+           MIN(conversion_time) AS conversion_time, MIN(conversion_value) AS conversion_value,
+           MIN(family) AS family
+    FROM (
+        SELECT event_type, event_id, family, 'google_ads' AS platform, user_id, gclid AS click_id,
+               conversion_time, conversion_value
+        FROM ids WHERE gclid IS NOT NULL AND gclid <> ''
+        UNION ALL
+        SELECT event_type, event_id, family, 'microsoft_ads', user_id, msclkid, conversion_time, conversion_value
+        FROM ids WHERE msclkid IS NOT NULL AND msclkid <> '') r
+    WHERE NOT EXISTS (SELECT 1 FROM ad_conversion_log l
+                      WHERE l.event_id = r.event_id AND l.platform = r.platform AND l.status = 'sent')
+      AND NOT EXISTS (SELECT 1 FROM failed_counts f
+                      WHERE f.event_id = r.event_id AND f.platform = r.platform AND f.family = r.family
+                        AND f.fail_count >= 3)
+    GROUP BY event_type, event_id, platform
+)
+SELECT platform, family, COUNT(*) AS pairs, COALESCE(SUM(conversion_value), 0.0) AS value
+FROM pending WHERE conversion_time < TIMESTAMPTZ '2025-12-09 00:00:00+00'
+GROUP BY ALL
