@@ -31,11 +31,12 @@ from clickback.operators.attribution import enrich_events, resolve_actions, reso
 from clickback.operators.events import EVENT_COLUMNS, conversion_events, family_of, lookback_filter
 from clickback.operators.events import refund_events as refund_rows
 from clickback.operators.exclusion import (
+    exclude_exhausted,
+    exclude_retracted,
     exhausted,
     failure_counts as failure_count_rows,
     pending_on_any_platform,
     sent_col,
-    settled_col,
     with_ledger_stats,
 )
 from clickback.operators.refunds import latest_sent_originals as latest_originals
@@ -108,15 +109,15 @@ def refund_matches_all(src: Sources, ledger: DataFrame | None = None, cutoff=Non
 
 
 def unsent_refund_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None) -> DataFrame:
-    """Refund matches in the lookback not yet retracted there and not out of retries."""
+    """Refund matches in the lookback not yet retracted there and not out of retries.
+
+    Matches take their platform from the ledger, so the exclusions are keyed
+    anti joins on (event_id, platform), exact for any platform value.
+    """
     ledger = src.ledger if ledger is None else ledger
     matches = refund_matches_all(src, ledger, cfg.cutoff)
-    joined = with_ledger_stats(matches, ledger)
-    on_google = F.col("platform") == GOOGLE
-    settled = F.when(on_google, F.col(settled_col(GOOGLE))).otherwise(F.col(settled_col(MICROSOFT)))
-    gone = F.when(on_google, exhausted(GOOGLE, F.lit(REFUND), cfg.max_retries)) \
-        .otherwise(exhausted(MICROSOFT, F.lit(REFUND), cfg.max_retries))
-    return project(joined.where((settled == 0) & ~gone), REFUND_MATCH_COLUMNS)
+    open_matches = exclude_exhausted(exclude_retracted(matches, ledger), ledger, cfg.max_retries, F.lit(REFUND))
+    return project(open_matches, REFUND_MATCH_COLUMNS)
 
 
 def legacy_routing(wide: DataFrame) -> DataFrame:
