@@ -12,8 +12,8 @@ BROADCAST_ROW_LIMIT = 100_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it.
 
-    Lookup tables (action names, catalogs) are small by design but not by
-    contract, so the size is measured first; beyond ``max_rows`` the join
+    Lookup tables (action names, catalogs) are small by design but nothing
+    guarantees it, so the size is measured first; beyond ``max_rows`` the join
     stays a shuffle join chosen by the optimizer.
     """
     n = df.limit(max_rows + 1).count()

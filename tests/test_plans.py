@@ -24,7 +24,8 @@ PURE_JOBS = {
         (monitoring, ["run_summary", "net_conversion_value_daily", "send_latency_percentiles",
                       "attempts_to_success_distribution", "exhausted_events_report", "top_error_messages",
                       "ledger_orphan_events", "refund_original_anomalies", "retraction_coverage",
-                      "validate_source_tables", "duplicate_dimension_users", "recent_failures_report"]),
+                      "validate_source_tables", "duplicate_dimension_users", "recent_failures_report",
+                      "delivery_batch_latency", "expiring_pending_pairs"]),
         (history, ["trial_to_paid_conversion", "daily_backlog_history", "delivery_state_snapshot"]),
     ]
     for name in names
