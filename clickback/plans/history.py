@@ -84,10 +84,16 @@ def daily_backlog_history(spark: SparkSession, source_dir: str, config: SyncConf
     as_of = cfg.require_as_of()
     first_day = (as_of - timedelta(days=days)).date()
     last_day = (as_of - timedelta(days=1)).date()
-    trials = src.trials.where(F.col("trial_started_at").isNotNull()).select(
+    # Only rows inside some replayed day's lookback and loaded before the last day can count: both bounds
+    # are plain column predicates that reach the scans.
+    earliest = as_of - timedelta(days=days + cfg.lookback_days)
+    loaded_by = as_of - timedelta(days=1)
+    trials = src.trials.where((F.col("trial_started_at") >= F.lit(earliest))
+                              & (F.col("ingested_at") < F.lit(loaded_by))).select(
         "event_id", F.lit("trial_start").alias("event_type"), "user_id",
         F.col("trial_started_at").alias("conversion_time"), "ingested_at")
-    payments = src.payments.where(F.col("payment_at").isNotNull()).select(
+    payments = src.payments.where((F.col("payment_at") >= F.lit(earliest))
+                                  & (F.col("ingested_at") < F.lit(loaded_by))).select(
         F.col("payment_id").alias("event_id"), payment_event_type(False).alias("event_type"), "user_id",
         F.col("payment_at").alias("conversion_time"), "ingested_at").where(F.col("event_type").isNotNull())
     events = trials.unionByName(payments).withColumn("family", family_of("event_type"))
