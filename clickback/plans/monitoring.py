@@ -107,13 +107,17 @@ def net_conversion_value_daily(spark: SparkSession, source_dir: str, config: Syn
 
 
 def send_latency_percentiles(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
-    """Approximate p50, p90 and p99 hours from conversion to delivery per platform and type."""
+    """Approximate p50, p90 and p99 hours from conversion to delivery per platform and type.
+
+    ``n`` counts the distinct sent rows of the group; rows without a send time
+    have no latency and are left out of the percentiles.
+    """
     src, _ = open_run(spark, source_dir, config, clock=False)
     rows = src.ledger.where(F.col("status") == SENT).select(*LEDGER_COLUMNS).distinct()
     hours = ((F.unix_micros("sent_at") - F.unix_micros("conversion_time")) / MICROS_PER_HOUR).alias("h")
     q = F.percentile_approx(hours, [0.5, 0.9, 0.99], 10000)
     return (
-        rows.where(F.col("sent_at").isNotNull()).groupBy("platform", "event_type")
+        rows.groupBy("platform", "event_type")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("platform", "event_type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                 F.col("q")[2].alias("p99"))
