@@ -75,6 +75,7 @@ class SyncConfig:
     api_response_limit: int = 1000
     error_message_limit: int = 2000
     response_excerpt: int = 200
+    hot_key_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.routing not in ("per_platform", "legacy"):

@@ -98,7 +98,8 @@ def daily_backlog_history(spark: SparkSession, source_dir: str, config: SyncConf
         F.col("payment_at").alias("conversion_time"), "ingested_at").where(F.col("event_type").isNotNull())
     events = trials.unionByName(payments).withColumn("family", family_of("event_type"))
     routed = route_by_platform(
-        resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=False)),
+        resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=False,
+                                        hot_key_rows=cfg.hot_key_rows)),
         ["event_id", "event_type", "family", "ingested_at", "conversion_time"]).drop("click_id").distinct()
     # Day D counts a row when ingested_at < D and conversion_time >= D - lookback.
     lo = F.greatest(F.date_add(utc_date("ingested_at"), 1), F.lit(first_day))

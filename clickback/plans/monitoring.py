@@ -272,9 +272,9 @@ def personal_data_coverage(spark: SparkSession, source_dir: str, config: SyncCon
 
 def refund_original_anomalies(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
     """Refund matches whose original is later, already retracted, or shared by other refunds."""
-    src, _ = open_run(spark, source_dir, config, clock=False)
-    m = refund_matches_all(src).select("event_id", "platform", "original_event_id", "conversion_time",
-                                       "original_conversion_time")
+    src, cfg = open_run(spark, source_dir, config, clock=False)
+    m = refund_matches_all(src, hot_key_rows=cfg.hot_key_rows).select(
+        "event_id", "platform", "original_event_id", "conversion_time", "original_conversion_time")
     later = m.where(F.col("original_conversion_time") > F.col("conversion_time")).select(
         "event_id", "platform", F.lit("original_after_refund").alias("anomaly"), "original_event_id")
     # One row per retracted original: how many distinct refunds retracted it, and one of them. A match is
@@ -294,8 +294,8 @@ def refund_original_anomalies(spark: SparkSession, source_dir: str, config: Sync
 
 def retraction_coverage(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
     """Per platform: matched refunds retracted, failed only, or still pending."""
-    src, _ = open_run(spark, source_dir, config, clock=False)
-    pairs = refund_matches_all(src).select("event_id", "platform").distinct()
+    src, cfg = open_run(spark, source_dir, config, clock=False)
+    pairs = refund_matches_all(src, hot_key_rows=cfg.hot_key_rows).select("event_id", "platform").distinct()
     facts = src.ledger.where(F.col("status").isin(SENT, RETRACTED, FAILED)).groupBy("event_id", "platform").agg(
         F.count_if(F.col("status").isin(SENT, RETRACTED)).alias("ok"), F.count_if(F.col("status") == FAILED).alias("bad"))
     joined = pairs.join(facts, ["event_id", "platform"], "left")

@@ -66,7 +66,8 @@ def unsent_wide(src: Sources, cfg: SyncConfig, families=FAMILIES, use_ledger: bo
     """
     renewals = cfg.include_renewals if include_renewals is None else include_renewals
     events = conversion_events(src.trials, src.payments, families, renewals, cfg.cutoff)
-    wide = resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=True))
+    wide = resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=True,
+                                                   hot_key_rows=cfg.hot_key_rows))
     if use_ledger:
         wide = pending_on_any_platform(wide, src.ledger, cfg.max_retries)
     if keep_stats:
@@ -83,7 +84,8 @@ def pending_pairs(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None
     """
     ledger = src.ledger if ledger is None else ledger
     events = conversion_events(src.trials, src.payments, FAMILIES, False, cfg.cutoff)
-    with_ids = resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=False))
+    with_ids = resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=False,
+                                                   hot_key_rows=cfg.hot_key_rows))
     routed = route_by_platform(with_ids, ["event_id", "event_type", "family", "user_id", "conversion_time",
                                           "conversion_value"])
     joined = with_ledger_stats(routed, ledger)
@@ -101,11 +103,12 @@ def pending_pairs(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None
     )
 
 
-def refund_matches_all(src: Sources, ledger: DataFrame | None = None, cutoff=None) -> DataFrame:
+def refund_matches_all(src: Sources, ledger: DataFrame | None = None, cutoff=None,
+                       hot_key_rows: int = SyncConfig.hot_key_rows) -> DataFrame:
     """Refunds (optionally only those in the lookback) paired with their originals."""
     ledger = src.ledger if ledger is None else ledger
     payments = src.payments if cutoff is None else lookback_filter(src.payments, "payment_at", cutoff)
-    return match_refunds(refund_rows(payments), latest_originals(ledger))
+    return match_refunds(refund_rows(payments), latest_originals(ledger), hot_key_rows)
 
 
 def unsent_refund_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None) -> DataFrame:
@@ -115,7 +118,7 @@ def unsent_refund_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None =
     anti joins on (event_id, platform), exact for any platform value.
     """
     ledger = src.ledger if ledger is None else ledger
-    matches = refund_matches_all(src, ledger, cfg.cutoff)
+    matches = refund_matches_all(src, ledger, cfg.cutoff, cfg.hot_key_rows)
     open_matches = exclude_exhausted(exclude_retracted(matches, ledger), ledger, cfg.max_retries, F.lit(REFUND))
     return project(open_matches, REFUND_MATCH_COLUMNS)
 
@@ -206,8 +209,8 @@ def latest_sent_originals(spark: SparkSession, source_dir: str, config: SyncConf
 
 def refund_matches(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
     """Every refund of the whole history paired with its user's latest original per platform."""
-    src, _ = open_run(spark, source_dir, config, clock=False)
-    return refund_matches_all(src)
+    src, cfg = open_run(spark, source_dir, config, clock=False)
+    return refund_matches_all(src, hot_key_rows=cfg.hot_key_rows)
 
 
 def reference_routed_pairs(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
@@ -301,7 +304,8 @@ def empty_click_id_stuck_events(spark: SparkSession, source_dir: str,
     """Lookback events whose conversion click id is '' and so hides a usable first-touch id."""
     src, cfg = open_run(spark, source_dir, config)
     events = conversion_events(src.trials, src.payments, FAMILIES, False, cfg.cutoff)
-    wide = resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=False))
+    wide = resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=False,
+                                                   hot_key_rows=cfg.hot_key_rows))
     per_platform = F.array(
         F.struct(F.lit(GOOGLE).alias("platform"), (F.col("conversion_gclid") == "").alias("stuck"),
                  _usable("first_touch_gclid").alias("first_touch")),
@@ -317,10 +321,10 @@ def empty_click_id_stuck_events(spark: SparkSession, source_dir: str,
 
 def click_id_coverage(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
     """Per conversion type: events with a usable click id per platform, and where it comes from."""
-    src, _ = open_run(spark, source_dir, config, clock=False)
+    src, cfg = open_run(spark, source_dir, config, clock=False)
     events = conversion_events(src.trials, src.payments, FAMILIES, False, None)
     wide = enrich_events(events.select("event_id", "event_type", "user_id"), src.dim_users, src.dim_attribution,
-                         personal=False)
+                         personal=False, hot_key_rows=cfg.hot_key_rows)
     gclid = F.coalesce("conversion_gclid", "first_touch_gclid")
     msclkid = F.coalesce("conversion_msclkid", "first_touch_msclkid")
     per_event = wide.groupBy("event_type", "event_id").agg(
