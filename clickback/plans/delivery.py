@@ -91,12 +91,25 @@ def delivery_requests(spark: SparkSession, source_dir: str, config: SyncConfig |
 
 # --------------------------------------------------------------------------- batching
 
-def queued_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None) -> DataFrame:
+def queued_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None,
+                kinds: tuple[str, ...] = (CONVERSION, RETRACTION)) -> DataFrame:
     """Pending conversions (kind 'conversion') and pending retractions (kind 'retraction').
 
-    With ``routing='legacy'`` conversions are the legacy selections routed to
-    every platform with an id (settled platforms included), one row per pair.
+    Only the requested ``kinds`` are planned. With ``routing='legacy'``
+    conversions are the legacy selections routed to every platform with an id
+    (settled platforms included), one row per pair.
     """
+    parts = []
+    if CONVERSION in kinds:
+        parts.append(_queued_conversions(src, cfg, ledger))
+    if RETRACTION in kinds:
+        parts.append(_queued_retractions(src, cfg, ledger))
+    if not parts:
+        raise ValueError(f"no known kinds in {kinds}")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _queued_conversions(src: Sources, cfg: SyncConfig, ledger: DataFrame | None) -> DataFrame:
     if cfg.routing == "legacy":
         from clickback.plans.selections import PAIR_COLUMNS, legacy_routing, unsent_wide
 
@@ -105,19 +118,21 @@ def queued_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None)
             *[F.min(c).alias(c) for c in PAIR_COLUMNS[3:]])
     else:
         pairs = pending_pairs(src, cfg, ledger)
-    conversions = pairs.select(
+    return pairs.select(
         "platform", F.lit(CONVERSION).alias("kind"), "event_type", "event_id", "user_id", "click_id",
         "conversion_time", "conversion_value", F.lit(None).cast("string").alias("original_event_id"),
         F.lit(None).cast("string").alias("original_conversion_action"))
+
+
+def _queued_retractions(src: Sources, cfg: SyncConfig, ledger: DataFrame | None) -> DataFrame:
     refunds = route_refunds(unsent_refund_rows(src, cfg, ledger)).groupBy("event_id", "platform").agg(
         F.min_by(F.struct("user_id", "click_id", "conversion_time", "conversion_value", "original_event_id",
                           "original_conversion_action"),
                  F.struct("conversion_time", "original_event_id")).alias("r"))
-    retractions = refunds.select(
+    return refunds.select(
         "platform", F.lit(RETRACTION).alias("kind"), F.lit(REFUND).alias("event_type"), "event_id",
         "r.user_id", "r.click_id", "r.conversion_time", "r.conversion_value", "r.original_event_id",
         "r.original_conversion_action")
-    return conversions.unionByName(retractions)
 
 
 def assign_delivery_batches(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:

@@ -85,16 +85,24 @@ def outbox_rows(src: Sources, cfg: SyncConfig, tag: str, kinds=(CONVERSION, RETR
     Conversions need a resolved action (name, and for Google a resource id);
     retractions carry the original's action name.
     """
-    queued = queued_rows(src, cfg, ledger).where(F.col("kind").isin(*kinds))
+    queued = queued_rows(src, cfg, ledger, tuple(kinds))
     names = src.action_names if src.has("conversion_action_names") else default_action_names(src.spark)
-    resolved = resolve_actions(queued.where(F.col("kind") == CONVERSION), names, src.action_catalog)
-    held_back = resolved.where(~F.col("resolved"))
-    conversions = resolved.where(F.col("resolved")).withColumn("conversion_action", F.col("action_name"))
-    retractions = queued.where(F.col("kind") == RETRACTION).withColumn(
-        "conversion_action", F.col("original_conversion_action"))
     cols = ["platform", "kind", "event_type", "event_id", "user_id", "click_id", "conversion_time",
             "conversion_value", "conversion_action", "original_event_id"]
-    rows = conversions.select(*cols).unionByName(retractions.select(*cols))
+    parts = []
+    held_back = None
+    if CONVERSION in kinds:
+        resolved = resolve_actions(queued.where(F.col("kind") == CONVERSION), names, src.action_catalog)
+        held_back = resolved.where(~F.col("resolved"))
+        parts.append(resolved.where(F.col("resolved")).withColumn("conversion_action", F.col("action_name"))
+                     .select(*cols))
+    if RETRACTION in kinds:
+        parts.append(queued.where(F.col("kind") == RETRACTION)
+                     .withColumn("conversion_action", F.col("original_conversion_action")).select(*cols))
+    if held_back is None:
+        held_back = src.spark.createDataFrame([], "event_type string, event_id string, platform string, "
+                                                  "action_name string, resource_name string, resolved boolean")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     batched = assign_batches(rows, cfg)
     out = batched.withColumn("batch_id", batch_id(tag)).withColumn("prepared_at", F.lit(cfg.require_as_of()))
     return out.select(*OUTBOX_COLUMNS), held_back
