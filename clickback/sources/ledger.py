@@ -66,14 +66,19 @@ def ensure_ledger(spark: SparkSession, location: str) -> dict:
     return {"existed": existed, "available": available, "row_count": row_count}
 
 
-def check_required(rows: DataFrame) -> None:
-    """Fail when any row lacks a NOT NULL ledger column."""
+def _missing_required() -> F.Column:
     missing = F.lit(False)
     for c in LEDGER_REQUIRED:
         missing = missing | F.col(c).isNull()
-    bad = rows.where(missing).limit(1).count()
-    if bad:
+    return missing
+
+
+def check_required(rows: DataFrame) -> int:
+    """Rows to append; fails when any row lacks a NOT NULL ledger column (one pass for both)."""
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(_missing_required()).alias("bad")).first()
+    if stats["bad"]:
         raise LedgerConstraintError(f"rows to append have nulls in required columns {list(LEDGER_REQUIRED)}")
+    return stats["n"]
 
 
 def append_ledger(rows: DataFrame, location: str, run_id: str) -> int:
@@ -83,10 +88,9 @@ def append_ledger(rows: DataFrame, location: str, run_id: str) -> int:
     constraint check and the write). An empty input writes nothing.
     """
     out = rows.select(*LEDGER_COLUMNS)
-    n = out.count()
+    n = check_required(out)
     if n == 0:
         return 0
-    check_required(out)
     (out.withColumn("sent_date", utc_date("sent_at")).withColumn("run_id", F.lit(run_id))
      .repartition("sent_date")
      .sortWithinPartitions("event_type", "platform", "status")
