@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import sys
 from datetime import datetime, timezone
 
@@ -25,10 +26,13 @@ JOB_MODULES = (selections, delivery, monitoring, history)
 
 
 def _job(name: str):
+    """A job: a public function of the plan modules taking ``(spark, source_dir, ...)``."""
     for module in JOB_MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
-            return fn
+        if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "source_dir"]:
+                return fn
     raise SystemExit(f"unknown job {name!r}")
 
 
