@@ -23,3 +23,15 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     got = normalized(JOBS[name](spark, sf_dir).collect())
     want = normalized(duck_rows(sf_dir, (SQL_DIR / f"{name}.sql").read_text()))
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["platform_event_times", "late_arriving_events", "trial_to_paid_conversion",
+                                  "net_conversion_value_daily", "daily_backlog_history", "run_summary"])
+def test_results_do_not_depend_on_the_session_zone(spark, data_root, name):
+    sf_dir = f"{data_root}/sf0.01"
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        got = normalized(JOBS[name](spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == normalized(duck_rows(sf_dir, (SQL_DIR / f"{name}.sql").read_text()))
