@@ -2,10 +2,12 @@
 
 Batch numbers follow one global order per (platform, kind), which a plain
 ranking window would compute in a single task per group. Instead rows are
-range-partitioned on the ordering key, numbered locally inside each range,
-and shifted by the row counts of the preceding ranges (a table with one row
-per range and group, broadcast after a size check). Every task handles
-about one range, however large a platform's backlog is.
+cut into key ranges by split points sampled once and fixed in the plan,
+numbered locally inside each range, and shifted by the row counts of the
+preceding ranges (a table with one row per range and group, broadcast on its
+proven bound). Every task handles about one range, however large a
+platform's backlog is, and a recomputed task assigns every row the same
+number.
 """
 
 from __future__ import annotations
@@ -17,19 +19,56 @@ from clickback.config import CONVERSION, GOOGLE, PLATFORMS, RETRACTION, SyncConf
 from clickback.operators.joins import BROADCAST_ROW_LIMIT
 
 
+SAMPLE_PER_RANGE = 64
+
+
+def range_bounds(df: DataFrame, keys: list[str], ranges: int) -> list[tuple]:
+    """Up to ``ranges - 1`` ascending split points of the composite key, from a bounded sample.
+
+    Any split points give correct results; the sample only makes the ranges
+    about equal in size. The sample is a random top-k (one pass, each task
+    keeps at most k keys), and at most ``SAMPLE_PER_RANGE * ranges`` keys
+    reach the driver.
+    """
+    if ranges <= 1:
+        return []
+    wanted = SAMPLE_PER_RANGE * ranges
+    picked = df.select(*keys).withColumn("_r", F.rand(17)).orderBy("_r").limit(wanted).drop("_r").collect()
+    sample = sorted((tuple(r) for r in picked), key=lambda t: tuple((v is not None, v) for v in t))
+    if not sample:
+        return []
+    step = len(sample) / ranges
+    cuts = {sample[min(len(sample) - 1, int(step * i))] for i in range(1, ranges)}
+    return sorted(cuts, key=lambda t: tuple((v is not None, v) for v in t))
+
+
+def _range_of(keys: list[str], bounds: list[tuple]) -> F.Column:
+    """The number of split points strictly below the row's key: a pure function of the row."""
+    row = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    out = F.lit(0)
+    for b in bounds:
+        point = F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(b)])
+        out = out + (row > point).cast("int")
+    return out
+
+
 def sequence_within(df: DataFrame, group_cols: list[str], order_cols: list[str], ranges: int | None = None,
                     out: str = "seq", max_groups: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row in its group, ordered by ``order_cols``.
 
-    ``group_cols`` + ``order_cols`` must identify rows uniquely for the result
-    to be deterministic. The offset table has one row per (range, group); with
-    ``max_groups`` known it has at most ``ranges * max_groups`` rows and is
-    broadcast on that bound, otherwise the optimizer sizes the join at run time.
+    ``group_cols`` + ``order_cols`` must identify rows uniquely. Rows are cut
+    into key ranges by split points fixed in the plan (so every branch and
+    every retried task assigns a row to the same range), numbered inside their
+    range, and shifted by the sizes of the preceding ranges of their group.
+    The offset table has one row per (range, group); with ``max_groups``
+    known it is broadcast on that bound, otherwise the optimizer sizes it.
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in group_cols + order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
+    keys = group_cols + order_cols
+    types = [df.schema[k].dataType.simpleString() for k in keys]
+    bounds = [tuple(zip(b, types)) for b in range_bounds(df, keys, n)]
+    ranged = df.withColumn("_range", _range_of(keys, bounds))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range", *group_cols).orderBy(*order_cols)) - 1)
     counts = ranged.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_n"))

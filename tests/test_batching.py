@@ -34,3 +34,16 @@ def test_every_row_once_and_in_order(spark, n_g, n_m, cap, ranges):
     for platform, n, c in (("google_ads", n_g, cap), ("microsoft_ads", n_m, cap + 1)):
         rows = sorted((r for r in out if r["platform"] == platform), key=lambda r: r["event_id"])
         assert [(r["batch_number"], r["batch_index"]) for r in rows] == [(i // c, i % c) for i in range(n)]
+
+
+def test_ranges_are_fixed_in_the_plan(spark):
+    import contextlib
+    import io
+
+    df = assign_batches(_rows(spark, 300, 300), SyncConfig(google_batch_size=7, microsoft_batch_size=5), ranges=5)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    assert "rangepartitioning" not in buf.getvalue()
+    first, second = sorted(map(tuple, df.collect())), sorted(map(tuple, df.collect()))
+    assert first == second
