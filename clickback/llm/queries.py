@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickback.llm import decontamination, licenses, line_quality, packing, secret_scan, sharding, shingle_join, storage, warc
+from clickback.llm import decontamination, licenses, line_quality, packing, repeats, secret_scan, sharding, shingle_join, storage, warc
 
 SHARDS = 40
 SEQUENCE_TOKENS = 2048
@@ -73,3 +73,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 or more of their three-word shingles."""
     return shingle_join.near_duplicates(table(spark, folder, "documents"), width=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 35-word passages found again anywhere."""
+    found = repeats.without_repeats(table(spark, folder, "documents"), repeats.WORDS, 35, with_text=False)
+    return found.select("doc_id", F.col("n_symbols").alias("n_words"), "n_removed", "kept_sha256", "n_spans")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings found again anywhere."""
+    found = repeats.without_repeats(table(spark, folder, "documents"), repeats.BYTES, 200, with_text=False)
+    return found.select("doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
