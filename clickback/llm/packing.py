@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,16 @@ from clickback.llm.textblocks import text_blocks
 
 END_OF_DOCUMENT = (0).to_bytes(4, "little")
 #: Pieces of text remembered with their ids, in each task.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 600_000
 #: Bins with no more free places than this take no part in later rounds.
 NEARLY_FULL = 2
 #: Bins packed at a time; bounds the memory of a task.
 LOT = 100_000
 FAN_IN = 8
 # A space between two other characters always starts a new token group of byte-level BPE, so the parts can be
-# tokenized one by one.
+# tokenized one by one. Most texts have no other spaces.
 _between_words = re.compile(r"(?<=\S) (?=\S)")
+_two_spaces = re.compile(r"\s\s")
 
 
 class PieceTokenizer:
@@ -39,22 +41,44 @@ class PieceTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.ids: dict[str, bytes] = {}
 
+    def _encoded(self, piece: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words with a space before them.
+
+        Words without white space are tokenized many at a time: a line break between them is a token of its own.
+        """
+        plain = []
+        for word in words:
+            if len(word.split()) == 1 and not word[0].isspace() and not word[-1].isspace():
+                plain.append(word)
+            else:
+                self.ids[word] = self._encoded(f" {word}")
+        for start in range(0, len(plain), 2_000):
+            part = plain[start:start + 2_000]
+            ids = np.frombuffer(self._encoded("".join(f" {word}\n" for word in part) + "."), "<u4")
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.line_break)).tolist()
+            for word, begin, end in zip(part, [0, *(end + 4 for end in ends[:-1])], ends, strict=True):
+                self.ids[word] = data[begin:end]
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = []
-        for text in texts:
-            first, *rest = _between_words.split(text)
-            split.append([first, *[f" {word}" for word in rest]])
+        split = [_between_words.split(text) if text[:1].isspace() or text[-1:].isspace() or _two_spaces.search(text)
+                 else text.split(" ") for text in texts]
         if len(self.ids) > CACHED_PIECES:
             self.ids.clear()
-        new = list({word for words in split for word in words if word not in self.ids})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
-        for words in split:
-            yield b"".join(map(self.ids.__getitem__, words))
+        self._learn(list(set().union(*(words[1:] for words in split)) - self.ids.keys()))
+        for first, *words in split:
+            yield self._encoded(first) + b"".join(map(self.ids.__getitem__, words))
+
+
+@lru_cache(1)
+def _tokenizer(path: str) -> PieceTokenizer:
+    """One for all tasks of a Python worker."""
+    return PieceTokenizer(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, length: int, with_ids: bool = False) -> DataFrame:
@@ -68,7 +92,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, length: int, with_ids
     schema = T.StructType(fields + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         for part, _ in text_blocks(batches):
             rows = []
             texts = [text or "" for text in part.column("text").to_pylist()]
