@@ -14,11 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickback.llm.components import connected_components
-from clickback.llm.storage import stored
+from clickback.llm.storage import stored, stored_for_join
 from clickback.llm.textblocks import RangeHashes, TextBlock, mixed, text_blocks
 
 #: Growth of set sizes from one band to the next, for the shared parts.
@@ -78,25 +78,36 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set and keys of each row; a task gives the keys of each distinct set once."""
+def _described(docs: DataFrame, width: int) -> DataFrame:
+    """doc_id, n_shingles and set of each row; equal sets have equal numbers."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for part, block in text_blocks(batches):
-            sizes, sets, keys = [], [], []
-            for shingles in shingle_sets(block, width):
-                sizes.append(len(shingles))
-                sets.append(set_id(shingles) if len(shingles) else None)
-                new = len(shingles) > 0 and sets[-1] not in seen
-                keys.append(part_keys(shingles, percent).view(np.int64) if new else None)
-                seen.add(sets[-1])
+            shingles = list(shingle_sets(block, width))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set", "keys"])
+                [part.column("doc_id"), pa.array([len(s) for s in shingles], pa.int64()),
+                 pa.array([set_id(s) if len(s) else None for s in shingles], pa.int64())], names=["doc_id", "n_shingles", "set"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set long")
+
+
+def _part_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """set and key for each part; a task gives those of each distinct set once, so exact copies add little."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for _, block in text_blocks(batches):
+            sets, keys = [], [np.empty(0, np.int64)]
+            for shingles in shingle_sets(block, width):
+                if len(shingles) and (number := set_id(shingles)) not in seen:
+                    seen.add(number)
+                    sets.append(number)
+                    keys.append(part_keys(shingles, percent).view(np.int64))
+            repeated = np.repeat(np.array(sets, np.int64), [len(k) for k in keys[1:]])
+            yield pa.RecordBatch.from_pydict({"set": pa.array(repeated), "key": pa.array(np.concatenate(keys))})
+
+    return docs.select("text").mapInArrow(describe, "set long, key long")
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
@@ -158,7 +169,8 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Ite
 
 def _links(tiled: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (u, v) between the sets of each tile."""
-    wanted = tiled.groupBy("doc_id").agg(F.first("set").alias("set"), F.collect_list(F.struct("tile", "side")).alias("tiles"))
+    wanted = stored_for_join(
+        tiled.groupBy("doc_id").agg(F.first("set").alias("set"), F.collect_list(F.struct("tile", "side")).alias("tiles")))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, block in text_blocks(batches):
@@ -212,12 +224,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     have no shingles and are linked to nothing. Repeated rows are linked like any equal texts. Rows without a
     doc_id are grouped, but never give a component its id; a component of such rows alone has none.
     """
-    described = stored(_described(docs, width, percent))
+    described = stored(_described(docs, width))
     sets = described.filter("set is not null")
-    keys = sets.filter("keys is not null").select("set", F.explode("keys").alias("key"))
-    # only keys that two different sets share survive; the smallest set of a key stands for it
-    first = keys.groupBy("key").agg(F.min("set").alias("v"), F.max("set").alias("high")).filter("v < high").select("key", "v")
-    clusters = connected_components(keys.join(first, "key").select(F.col("set").alias("u"), "v"))
+    # the smallest set with a key stands for it
+    shared = _part_keys(docs, width, percent).withColumn("v", F.min("set").over(Window.partitionBy("key"))).filter("set > v")
+    clusters = connected_components(shared.select(F.col("set").alias("u"), "v"))
     ids = sets.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     members = stored(clusters.withColumnsRenamed({"node": "set", "root": "cluster"}).join(ids, "set").filter("doc_id is not null"))
     groups = connected_components(_links(_tiles(members, percent), docs, width, percent))
@@ -234,6 +245,10 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     Rows without a doc_id stay; of rows that repeat a doc_id, one stays.
     """
-    kept = near_duplicates(docs, width, percent).filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*[f"`{c}`" for c in docs.columns]).unionAll(docs.filter("doc_id is null"))
+    grouped = near_duplicates(docs, width, percent).filter("doc_id is not null")
+    kept = F.min(F.col("doc_id") == F.col("component_id"))
+    special = stored_for_join(grouped.groupBy("doc_id").agg(kept.alias("kept"), F.count("*").alias("n")).filter("n > 1 or not kept"))
+    once = docs.join(special.select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(special.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    columns = [f"`{c}`" for c in docs.columns]
+    return once.select(*columns).unionAll(repeated.select(*columns))

@@ -5,6 +5,10 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of at most about 100 bytes that a join may send to every executor.
+BROADCAST_ROWS = 300_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,3 +30,9 @@ def stored(df: DataFrame) -> DataFrame:
     """The same rows, written to the shared folder and read from there, so lost executors cost no recomputation."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored_for_join(df: DataFrame) -> DataFrame:
+    """The stored rows, to be sent to every executor if they are few; otherwise the join shuffles."""
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
