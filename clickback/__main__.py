@@ -75,6 +75,7 @@ def main(argv: list[str] | None = None) -> int:
         if name in ("sync", "resume"):
             p.add_argument("--store", required=True)
             p.add_argument("--transport", required=True)
+            p.add_argument("--customer-id", required=True, help="the Google Ads account that receives the conversions")
         if name == "resume":
             p.add_argument("--tag", required=True)
     args = parser.parse_args(argv)
@@ -90,9 +91,9 @@ def main(argv: list[str] | None = None) -> int:
         store = sync.Store.under(args.store)
         transport = _transport(args.transport)
         if args.command == "sync":
-            _emit(sync.sync_run(spark, src, cfg, store, transport).summary, args.out)
+            _emit(sync.sync_run(spark, src, cfg, store, transport, args.customer_id).summary, args.out)
         else:
-            _emit(sync.resume_sync(spark, src, cfg, store, args.tag, transport), args.out)
+            _emit(sync.resume_sync(spark, src, cfg, store, args.tag, transport, args.customer_id), args.out)
     return 0
 
 

@@ -1,13 +1,11 @@
 """Cut queued rows into capped platform batches and group them into requests.
 
 Batch numbers follow one global order per (platform, kind), which a plain
-ranking window would compute in a single task per group. Instead rows are
-cut into key ranges by split points sampled once and fixed in the plan,
-numbered locally inside each range, and shifted by the row counts of the
-preceding ranges (a table with one row per range and group, broadcast on its
-proven bound). Every task handles about one range, however large a
-platform's backlog is, and a recomputed task assigns every row the same
-number.
+ranking window would compute in a single task per group. Instead the rows are
+sorted into key ranges and stored, numbered by their place in the range, and
+shifted by the sizes of the preceding ranges (one row per range and group).
+Every task handles about one range, however large a platform's backlog is, and
+the stored rows keep their numbers if a task runs again.
 """
 
 from __future__ import annotations
@@ -16,70 +14,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickback.config import CONVERSION, GOOGLE, PLATFORMS, RETRACTION, SyncConfig
-from clickback.operators.joins import BROADCAST_ROW_LIMIT
+from clickback.session import checkpoint_root
 
-
-SAMPLE_PER_RANGE = 64
-
-
-def range_bounds(df: DataFrame, keys: list[str], ranges: int) -> list[tuple]:
-    """Up to ``ranges - 1`` ascending split points of the composite key, from a bounded sample.
-
-    Any split points give correct results; the sample only makes the ranges
-    about equal in size. The sample is a random top-k (one pass, each task
-    keeps at most k keys), and at most ``SAMPLE_PER_RANGE * ranges`` keys
-    reach the driver.
-    """
-    if ranges <= 1:
-        return []
-    wanted = SAMPLE_PER_RANGE * ranges
-    picked = df.select(*keys).withColumn("_r", F.rand(17)).orderBy("_r").limit(wanted).drop("_r").collect()
-    sample = sorted((tuple(r) for r in picked), key=lambda t: tuple((v is not None, v) for v in t))
-    if not sample:
-        return []
-    step = len(sample) / ranges
-    cuts = {sample[min(len(sample) - 1, int(step * i))] for i in range(1, ranges)}
-    return sorted(cuts, key=lambda t: tuple((v is not None, v) for v in t))
-
-
-def _range_of(keys: list[str], bounds: list[tuple]) -> F.Column:
-    """The number of split points strictly below the row's key: a pure function of the row."""
-    row = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    out = F.lit(0)
-    for b in bounds:
-        point = F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(b)])
-        out = out + (row > point).cast("int")
-    return out
+# monotonically_increasing_id holds the partition above this many bits, the place in it below.
+PLACE_BITS = 33
 
 
 def sequence_within(df: DataFrame, group_cols: list[str], order_cols: list[str], ranges: int | None = None,
-                    out: str = "seq", max_groups: int | None = None) -> DataFrame:
+                    out: str = "seq") -> DataFrame:
     """Add ``out``: the 0-based position of each row in its group, ordered by ``order_cols``.
 
-    ``group_cols`` + ``order_cols`` must identify rows uniquely. Rows are cut
-    into key ranges by split points fixed in the plan (so every branch and
-    every retried task assigns a row to the same range), numbered inside their
-    range, and shifted by the sizes of the preceding ranges of their group.
-    The offset table has one row per (range, group); with ``max_groups``
-    known it is broadcast on that bound, otherwise the optimizer sizes it.
+    Any number of ranges works; the default is the session's shuffle partitions.
     """
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = group_cols + order_cols
-    types = [df.schema[k].dataType.simpleString() for k in keys]
-    bounds = [tuple(zip(b, types)) for b in range_bounds(df, keys, n)]
-    ranged = df.withColumn("_range", _range_of(keys, bounds))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range", *group_cols).orderBy(*order_cols)) - 1)
-    counts = ranged.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(df.sparkSession)
+    keys = [*group_cols, *order_cols]
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    placed = placed.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_range", F.shiftrightunsigned("_place", PLACE_BITS))
+    counts = placed.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    bounded = max_groups is not None and n * max_groups <= BROADCAST_ROW_LIMIT
-    return (
-        local.join(F.broadcast(offsets) if bounded else offsets, ["_range", *group_cols], "inner")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_range", "_local", "_offset")
-    )
+    offsets = offsets.select(*[F.col(c).alias(f"_of{c}") for c in ("_range", *group_cols)], "_first", "_offset")
+    same = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in ("_range", *group_cols)]
+    position = (F.col("_offset") + F.col("_place") - F.col("_first")).cast("long")
+    return placed.join(offsets, same).select(*df.columns, position.alias(out))
 
 
 def assign_batches(rows: DataFrame, cfg: SyncConfig | None = None, ranges: int | None = None) -> DataFrame:
@@ -91,8 +50,7 @@ def assign_batches(rows: DataFrame, cfg: SyncConfig | None = None, ranges: int |
     """
     cfg = cfg or SyncConfig()
     known = rows.where(F.col("platform").isin(*PLATFORMS) & F.col("kind").isin(CONVERSION, RETRACTION))
-    numbered = sequence_within(known, ["platform", "kind"], ["event_id", "event_type"], ranges,
-                               max_groups=len(PLATFORMS) * 2)
+    numbered = sequence_within(known, ["platform", "kind"], ["event_id", "event_type"], ranges)
     cap = F.when(F.col("platform") == GOOGLE, F.lit(cfg.google_batch_size)).otherwise(F.lit(cfg.microsoft_batch_size))
     return (
         numbered.withColumn("batch_number", F.floor(F.col("seq") / cap).cast("int"))
@@ -104,7 +62,7 @@ def assign_batches(rows: DataFrame, cfg: SyncConfig | None = None, ranges: int |
 def batch_id(run_tag: str) -> F.Column:
     """Stable batch id from the run tag, platform, kind and batch number."""
     return F.concat_ws(":", F.lit(run_tag), F.col("platform"), F.col("kind"),
-                       F.lpad(F.col("batch_number").cast("string"), 6, "0"))
+                       F.format_string("%06d", "batch_number"))
 
 
 def build_requests(payloads: DataFrame, cfg: SyncConfig | None = None) -> DataFrame:

@@ -34,7 +34,15 @@ def catalog_resources(catalog: DataFrame) -> DataFrame:
         F.min("resource_name").alias("resource_name"))
 
 
-def _with_users(rows: DataFrame, users: DataFrame, enhanced: bool) -> DataFrame:
+def _one_per_user(users: DataFrame) -> DataFrame:
+    """The least row, by its personal data, of each user that has several."""
+    least = users.groupBy("user_id").agg(F.min(F.struct(*PERSONAL_COLUMNS)).alias("u"))
+    return least.select("user_id", *[F.col(f"u.{c}").alias(c) for c in PERSONAL_COLUMNS])
+
+
+def _with_users(rows: DataFrame, users: DataFrame, enhanced: bool, once: bool) -> DataFrame:
+    if enhanced and once:
+        users = _one_per_user(users)
     if not enhanced:
         nulls = [F.lit(None).cast("string").alias(c) for c in PERSONAL_COLUMNS]
         return rows.select("*", *nulls)
@@ -46,11 +54,13 @@ def google_conversions(outbox: DataFrame, catalog: DataFrame, users: DataFrame,
     """Google click-conversion payloads; rows whose action has no resource are left out.
 
     Each matching ``dim_users`` row gives one payload (none gives empty identifiers).
+    With ``keep_position`` every outbox row gives exactly one payload, so that an
+    answer's index names the right row; the platform rejects one without an action.
     """
     cfg = cfg or SyncConfig()
     rows = _queued(outbox, GOOGLE, CONVERSION).join(broadcast_if_small(catalog_resources(catalog)),
-                                                     "conversion_action", "inner")
-    rows = _with_users(rows, users, cfg.enhanced)
+                                                     "conversion_action", "left" if keep_position else "inner")
+    rows = _with_users(rows, users, cfg.enhanced, keep_position)
     ids = user_identifiers(*PERSONAL_COLUMNS) if cfg.enhanced else F.array().cast(
         "array<struct<user_identifier_source:string,hashed_email:string,address_info:struct<"
         "hashed_first_name:string,hashed_last_name:string,city:string,state:string,country_code:string,"
@@ -73,7 +83,7 @@ def google_conversions(outbox: DataFrame, catalog: DataFrame, users: DataFrame,
 def google_retractions(outbox: DataFrame, catalog: DataFrame, keep_position: bool = False) -> DataFrame:
     """Google retraction adjustments: the original's action and order id at the refund time."""
     rows = _queued(outbox, GOOGLE, RETRACTION).join(broadcast_if_small(catalog_resources(catalog)),
-                                                     "conversion_action", "inner")
+                                                     "conversion_action", "left" if keep_position else "inner")
     position = ["platform", "kind", "batch_id", "batch_index"] if keep_position else []
     return rows.select(
         *position,
@@ -91,7 +101,8 @@ def microsoft_conversions(outbox: DataFrame, users: DataFrame, cfg: SyncConfig |
     cfg = cfg or SyncConfig()
     rows = _queued(outbox, MICROSOFT, CONVERSION)
     if cfg.enhanced:
-        rows = rows.join(users.select("user_id", "email"), "user_id", "left")
+        people = _one_per_user(users) if keep_position else users
+        rows = rows.join(people.select("user_id", "email"), "user_id", "left")
         em = hash_email("email")
     else:
         em = F.lit(None).cast("string")

@@ -12,9 +12,9 @@ Order of one run, each step writing a table before the next reads it:
    as it stands after step 3.
 5. A summary of the appended rows.
 
-Every table is keyed by a run tag derived from the run clock, so re-running a
-day rewrites the same partitions instead of duplicating them, and
-``resume_sync`` finishes a run that stopped between delivery and recording.
+Every run has a tag of its own, also a second one on the same day, so its answers
+never meet another run's rows. A stored outbox is not written again:
+``resume_sync`` finishes a run that stopped, with the batches it had.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import uuid
 from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickback.config import CONVERSION, RETRACTION, SyncConfig
 from clickback.operators.attribution import default_action_names, resolve_actions
@@ -51,9 +52,9 @@ class Store:
         return cls(f"{root}/ad_conversion_log", f"{root}/delivery_outbox", f"{root}/delivery_responses")
 
 
-def run_tag(cfg: SyncConfig, step: str) -> str:
-    """Stable tag of one step of one run, e.g. '20260101-conversion'."""
-    return f"{cfg.require_as_of():%Y%m%d}-{step}"
+def run_tag(cfg: SyncConfig, step: str, attempt: str | None = None) -> str:
+    """Tag of one step of one run, e.g. '20260101-conversion-5f0c'; without an attempt a stable one."""
+    return f"{cfg.require_as_of():%Y%m%d}-{step}" + (f"-{attempt}" if attempt else "")
 
 
 def _write_run(df: DataFrame, location: str, tag: str) -> None:
@@ -62,7 +63,9 @@ def _write_run(df: DataFrame, location: str, tag: str) -> None:
 
 
 def _read_run(spark: SparkSession, location: str, schema, name: str, tag: str | None = None) -> DataFrame:
-    df = spark.read.parquet(location)
+    if not path_exists(spark, location):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(StructType([*schema.fields, StructField("run_id", StringType())])).parquet(location)
     if tag is not None:
         df = df.where(F.col("run_id") == tag)
     return conform(df, schema, name)
@@ -73,8 +76,6 @@ def read_outbox(spark: SparkSession, store: Store, tag: str | None = None) -> Da
 
 
 def read_responses(spark: SparkSession, store: Store, tag: str | None = None) -> DataFrame:
-    if not path_exists(spark, store.responses):
-        return spark.createDataFrame([], RESPONSES)
     return _read_run(spark, store.responses, RESPONSES, "delivery_responses", tag)
 
 
@@ -110,9 +111,10 @@ def outbox_rows(src: Sources, cfg: SyncConfig, tag: str, kinds=(CONVERSION, RETR
 
 def prepare_outbox(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str,
                    kinds=(CONVERSION, RETRACTION), ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the outbox of one run step; returns it (read back) and the held-back rows."""
+    """Write the outbox of one run step, unless it is stored; returns it (read back) and the held-back rows."""
     rows, held_back = outbox_rows(src, cfg, tag, kinds, ledger)
-    _write_run(rows, store.outbox, tag)
+    if read_outbox(spark, store, tag).isEmpty():
+        _write_run(rows, store.outbox, tag)
     return read_outbox(spark, store, tag), held_back
 
 
@@ -180,14 +182,15 @@ def sync_run(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, t
                          counts)
     ensure_ledger(spark, store.ledger)
     ledger = read_ledger(spark, store.ledger)
-    step = run_tag(cfg, CONVERSION)
+    attempt = uuid.uuid4().hex[:12]
+    step = run_tag(cfg, CONVERSION, attempt)
     _, held_back = prepare_outbox(spark, src, cfg, store, step, (CONVERSION,), ledger)
     checkpoint_root(spark)
     held_back = held_back.checkpoint()
     deliver_outbox(spark, src, cfg, store, step, transport, customer_id=customer_id)
     conversions = record_outcomes(spark, cfg, store, step)
     ledger = read_ledger(spark, store.ledger)
-    step = run_tag(cfg, RETRACTION)
+    step = run_tag(cfg, RETRACTION, attempt)
     prepare_outbox(spark, src, cfg, store, step, (RETRACTION,), ledger)
     deliver_outbox(spark, src, cfg, store, step, transport, customer_id=customer_id)
     retractions = record_outcomes(spark, cfg, store, step)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that keep state between stages (outbox, responses, stream progress)
-    write under it. It must be set on the session; a job never invents a
-    machine-local folder.
+    write under it. On a cluster it must be set; a session on one machine gets
+    a new temporary folder, since driver and tasks share its disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
+    if not root and master.startswith("local") and "cluster" not in master:
+        root = tempfile.mkdtemp(prefix="run-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     if not spark.sparkContext.getCheckpointDir():

@@ -2,14 +2,16 @@
 
 Layout: ``<location>/sent_date=<day>/run_id=<run>/part-*.parquet``. Rows are
 partitioned by the UTC day of ``sent_at`` (so date filters prune files) and
-by the run that wrote them. An append replaces only the partitions of its
-own run (dynamic partition overwrite), so re-running a step with the same
-run id rewrites the same rows instead of adding them twice, and a failed
-write leaves earlier runs untouched.
+by the run that wrote them. Files are only ever added: an append leaves out
+the rows that its run has recorded already, so a step that runs again, on any
+day, adds what is missing and nothing twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -51,21 +53,33 @@ def _empty_ledger(spark: SparkSession) -> DataFrame:
 def ensure_ledger(spark: SparkSession, location: str) -> dict:
     """Create the ledger if absent; report whether it existed, is usable, and its rows.
 
-    Existing rows are never touched. Usable means the declared columns can be
-    read and the location accepts appends.
+    Existing rows are never touched. Usable means that the stored table has the
+    declared columns with their types and that the location accepts new files.
     """
     existed = path_exists(spark, location)
     if not existed:
         _empty_ledger(spark).write.mode("append").partitionBy("sent_date", "run_id").parquet(location)
     try:
-        df = read_ledger(spark, location)
-        row_count = df.count()
-        available = True
+        row_count = read_ledger(spark, location).count()
+        # an empty ledger has no files to tell its columns
+        stored = {f.name: f.dataType for f in (spark.read.parquet(location).schema if row_count else LEDGER)}
+        available = all(stored.get(f.name) == f.dataType for f in LEDGER) and _accepts_files(spark, location)
     except Exception:
         row_count, available = 0, False
     return {"existed": existed, "available": available, "row_count": row_count}
 
 
+def _accepts_files(spark: SparkSession, location: str) -> bool:
+    """Whether a file can be added; the empty one made to find out is removed again."""
+    fs, path = _fs_path(spark, location)
+    probe = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"_probe-{uuid.uuid4().hex}")
+    try:
+        created = fs.createNewFile(probe)
+    except Py4JJavaError:
+        return False
+    return bool(created) and bool(fs.delete(probe, False))
+
+
 def _missing_required() -> F.Column:
     missing = F.lit(False)
     for c in LEDGER_REQUIRED:
@@ -82,19 +96,24 @@ def check_required(rows: DataFrame) -> int:
 
 
 def append_ledger(rows: DataFrame, location: str, run_id: str) -> int:
-    """Append ``rows`` as run ``run_id``; returns the number of rows written.
+    """Append the ``rows`` that run ``run_id`` has not recorded yet; returns their number.
 
-    ``rows`` should be materialized by the caller (they are read twice: the
-    constraint check and the write). An empty input writes nothing.
+    A run records an event once per platform. ``rows`` should be materialized by
+    the caller (they are read twice: the constraint check and the write). An
+    empty input writes nothing. Files are cut by size, so one day's rows are
+    written by several tasks.
     """
     out = rows.select(*LEDGER_COLUMNS)
+    if path_exists(rows.sparkSession, location):
+        stored = rows.sparkSession.read.schema(STORED).parquet(location).where(F.col("run_id") == run_id)
+        out = out.join(stored.select("event_id", "event_type", "platform"), ["event_id", "event_type", "platform"], "left_anti")
+        out = out.select(*LEDGER_COLUMNS)
     n = check_required(out)
     if n == 0:
         return 0
     (out.withColumn("sent_date", utc_date("sent_at")).withColumn("run_id", F.lit(run_id))
-     .repartition("sent_date")
-     .sortWithinPartitions("event_type", "platform", "status")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance")
+     .write.mode("append")
      .partitionBy("sent_date", "run_id").parquet(location))
     return n
 

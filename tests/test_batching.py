@@ -47,3 +47,13 @@ def test_ranges_are_fixed_in_the_plan(spark):
     assert "rangepartitioning" not in buf.getvalue()
     first, second = sorted(map(tuple, df.collect())), sorted(map(tuple, df.collect()))
     assert first == second
+
+
+def test_many_ranges_and_large_batch_numbers(spark):
+    from clickback.operators.batching import batch_id
+
+    out = assign_batches(_rows(spark, 500, 0), SyncConfig(google_batch_size=7), ranges=2000).collect()
+    assert sorted((r["event_id"], r["batch_number"], r["batch_index"]) for r in out) == [
+        (f"e{i:05d}", i // 7, i % 7) for i in range(500)]
+    ids = spark.createDataFrame([(1234567,), (123456,)], "batch_number int").selectExpr("*", "'p' platform", "'k' kind")
+    assert [r[0] for r in ids.select(batch_id("run")).collect()] == ["run:p:k:1234567", "run:p:k:123456"]

@@ -55,3 +55,8 @@ def test_state_upsert_equals_full_snapshot_and_is_idempotent(spark, scratch):
     assert key(map(tuple, merged.collect())) == key(map(tuple, full.collect())) == key(map(tuple, again.collect()))
     a = [r for r in merged.collect() if r["event_id"] == "a"][0]
     assert (a["last_status"], a["attempts"], a["failures"], a["sent_rows"]) == ("sent", 3, 2, 1)
+
+
+def test_table_without_the_declared_columns_is_not_available(spark, scratch):
+    spark.createDataFrame([("a", "sent")], "event_id string, status string").write.parquet(f"{scratch}/ledger")
+    assert not store.ensure_ledger(spark, f"{scratch}/ledger")["available"]

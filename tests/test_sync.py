@@ -6,6 +6,8 @@ import json
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from clickback.config import SyncConfig
 from clickback.operators.delivery import Answer
 from clickback.plans import sync
@@ -99,3 +101,77 @@ def test_outcome_counts_and_explicit_sources(spark, scratch):
     rows = spark.createDataFrame([("a", "sent"), ("a", "failed"), ("b", "retracted")], "event_type string, status string")
     got = {r["event_type"]: (r["sent"], r["retracted"], r["failed"]) for r in outcome_counts(rows, ["event_type"]).collect()}
     assert got == {"a": (1, 0, 1), "b": (0, 1, 0)}
+
+
+def rejecting_transport(event_id):
+    """A made-up transport whose Google answers reject one event and accept the rest of its batch."""
+    def answer(platform, kind, batch_id, request):
+        body = json.loads(request)
+        if platform != "google_ads":
+            return Answer(200, json.dumps({"eventsReceived": len(body["data"])}))
+        rows = body.get("conversions") or body["conversion_adjustments"]
+        bad = [i for i, row in enumerate(rows) if row["order_id"] == event_id]
+        errors = [{"message": "rejected", "location": {"field_path_elements": [{"field_name": "conversions", "index": i}]}} for i in bad]
+        return Answer(200, json.dumps({"partial_failure_error": {"message": "some rows failed", "details": [{"errors": errors}]}}
+                                      if bad else {}))
+    return answer
+
+
+def _statuses(spark, store):
+    rows = ledger_store.read_ledger(spark, store.ledger).where("platform = 'google_ads'").collect()
+    return sorted((r["event_id"], r["status"]) for r in rows)
+
+
+def test_second_run_on_a_day_keeps_rows_and_resends_the_failed_one(spark, scratch):
+    src = load_sources(spark, _warehouse(spark, f"{scratch}/wh"))
+    store, cfg = sync.Store.under(f"{scratch}/store"), SyncConfig(as_of=AS_OF)
+    sync.sync_run(spark, src, cfg, store, rejecting_transport("t1"))
+    assert ("t1", "failed") in _statuses(spark, store)
+    before = ledger_store.read_ledger(spark, store.ledger).count()
+    again = sync.sync_run(spark, src, cfg, store, accepting_transport())
+    assert [(r["event_id"], r["status"]) for r in again.appended.collect()] == [("t1", "sent")]
+    assert ledger_store.read_ledger(spark, store.ledger).count() == before + 1
+    assert {("t1", "failed"), ("t1", "sent")} <= set(_statuses(spark, store))
+
+
+def test_recording_again_on_a_later_day_adds_nothing(spark, scratch):
+    src = load_sources(spark, _warehouse(spark, f"{scratch}/wh"))
+    store, cfg = sync.Store.under(f"{scratch}/store"), SyncConfig(as_of=AS_OF)
+    sync.ensure_ledger(spark, store.ledger)
+    sync.prepare_outbox(spark, src, cfg, store, "one", ("conversion",), ledger_store.read_ledger(spark, store.ledger))
+    sync.resume_sync(spark, src, cfg, store, "one", accepting_transport())
+    before = ledger_store.read_ledger(spark, store.ledger).count()
+    sync.resume_sync(spark, src, replace(cfg, as_of=AS_OF + timedelta(days=3)), store, "one", accepting_transport())
+    assert ledger_store.read_ledger(spark, store.ledger).count() == before > 0
+
+
+def test_repeated_user_does_not_shift_positions(spark, scratch):
+    folder = _warehouse(spark, f"{scratch}/wh")
+    src = load_sources(spark, folder)
+    twice = src.dim_users.unionByName(src.dim_users.withColumn("email", F.lit("other@example.com")))
+    twice.write.parquet(f"{scratch}/users")
+    src._cache["dim_users"] = spark.read.parquet(f"{scratch}/users")
+    store = sync.Store.under(f"{scratch}/store")
+    sync.sync_run(spark, src, SyncConfig(as_of=AS_OF), store, rejecting_transport("t1"))
+    google = dict(_statuses(spark, store))
+    assert google["t1"] == "failed" and google["p1"] == "sent"
+
+
+def test_run_with_nothing_to_send(spark, scratch):
+    src = load_sources(spark, _warehouse(spark, f"{scratch}/wh"))
+    store = sync.Store.under(f"{scratch}/store")
+    result = sync.sync_run(spark, src, SyncConfig(as_of=AS_OF + timedelta(days=200)), store, accepting_transport())
+    assert result.appended.count() == 0
+
+
+def test_late_payment_is_classified_once(spark, scratch):
+    from clickback.streaming.jobs import classify_payment_stream, read_epochs
+
+    def payment(name, loaded):
+        return (name, "u1", T, 9.0, "order", "order", "completed", None, "10", loaded)
+
+    files = [[payment("a", LOAD), payment("b", LOAD)], [payment("late", LOAD - timedelta(days=40)), payment("a", LOAD)]]
+    for number, rows in enumerate(files):
+        write_tables(spark, f"{scratch}/in{number}", {"payments": rows})
+        classify_payment_stream(spark, f"{scratch}/in*/payments.parquet", f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    assert sorted(r["event_id"] for r in read_epochs(spark, f"{scratch}/out", ["event_id"]).collect()) == ["a", "b", "late"]
