@@ -54,7 +54,8 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
 )
 
-SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n"
+# Long sentences run over line ends; notices often stand on a line of their own. So texts are cut both ways.
+CUTS = (r"(?<=[.:;!?])\s+|\n\s*\n", r"\n")
 
 
 def normalised(sentence: Column) -> Column:
@@ -72,11 +73,12 @@ def recognise_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
     """
     known = docs.sparkSession.createDataFrame(list((sentences or SENTENCES).items()), "sentence_id string, sentence string")
     known = known.select("sentence_id", normalised(F.col("sentence")).alias("_sentence"))
-    pieces = docs.select("doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("_at", "_piece"))
+    cuts = docs.select("doc_id", F.posexplode(F.array(*[F.split("text", cut) for cut in CUTS])).alias("_cut", "_pieces"))
+    pieces = cuts.select("doc_id", "_cut", F.posexplode("_pieces").alias("_at", "_piece"))
     # the known sentences are a constant of this module or an argument, so small
-    found = pieces.select("doc_id", "_at", normalised(F.col("_piece")).alias("_sentence")).join(F.broadcast(known), "_sentence")
-    ordered = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_at", "sentence_id"))).alias("_found"))
-    ordered = ordered.select("doc_id", F.col("_found.sentence_id").alias("sentence_ids"))
+    found = pieces.select("doc_id", "_cut", "_at", normalised(F.col("_piece")).alias("_sentence")).join(F.broadcast(known), "_sentence")
+    ordered = found.groupBy("doc_id", "_cut").agg(F.sort_array(F.collect_list(F.struct("_at", "sentence_id"))).alias("_found"))
+    ordered = ordered.select("doc_id", "_cut", F.col("_found.sentence_id").alias("sentence_ids"))
     chain = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
     matches = []
     for name, rule in rules:
@@ -86,5 +88,7 @@ def recognise_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
         for other in longer:
             rest = F.replace(rest, F.lit(other), F.lit("|"))
         matches.append(F.when(F.contains(rest, F.lit(text)), F.lit(name)))
-    licenses = F.array_sort(F.array_distinct(F.array_compact(F.array(*matches))))
-    return ordered.select("doc_id", licenses.alias("licenses"), "sentence_ids").filter(F.size("licenses") > 0)
+    stated = ordered.withColumn("_names", F.array_compact(F.array(*matches))).filter(F.size("_names") > 0)
+    return stated.groupBy("doc_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_names")))).alias("licenses"),
+        F.min_by("sentence_ids", "_cut").alias("sentence_ids"))

@@ -19,6 +19,7 @@ from clickback.llm.storage import stored
 
 ARCHIVE_BYTES = 64 << 20
 READ_BYTES = 1 << 16
+COMPRESSION = 2
 BATCH_BYTES = 8 << 20
 DATE = "2024-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -52,7 +53,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     if refers_to is not None:
         fields |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": REVISIT_PROFILE}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
-    return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
+    return gzip.compress(head.encode() + block + b"\r\n\r\n", COMPRESSION, mtime=0)
 
 
 def members(stream: BinaryIO) -> Iterator[bytes]:
