@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickback.config import FAILED, PLATFORMS, SENT, SyncConfig
+from clickback.config import FAILED, GOOGLE, MICROSOFT, PLATFORMS, SENT, SyncConfig
 from clickback.functions.times import utc_date, utc_wall_clock
 from clickback.operators.attribution import enrich_events, resolve_click_ids, route_by_platform
 from clickback.operators.events import family_of, payment_event_type
@@ -129,3 +129,25 @@ def delivery_state_snapshot(spark: SparkSession, source_dir: str, config: SyncCo
     """Current delivery state of every (event_id, platform) in the ledger."""
     src, _ = open_run(spark, source_dir, config, clock=False)
     return state_of(src.ledger)
+
+
+def held_back_report_by_day(spark: SparkSession, source_dir: str, cfg: SyncConfig | None = None) -> DataFrame:
+    """Conversions held back for a missing action per day, and for how many run days in a row.
+
+    ``newly_held`` counts those not held back on an earlier day, so a gap in the
+    action names that outlasts one run stands out.
+    """
+    runs = spark.read.parquet(f"{source_dir.rstrip('/')}/run_history.parquet").withColumn("day", utc_date("run_at"))
+    missing = ((F.col("platform") == GOOGLE) & F.col("resource_name").isNull()) | (
+        (F.col("platform") == MICROSOFT) & F.col("action_name").isNull())
+    kind = ["platform", "event_type"]
+    held = runs.where(missing).select("day", *kind, "event_id").distinct()
+    held = held.withColumn("first_day", F.min("day").over(Window.partitionBy(*kind, "event_id")))
+    daily = held.groupBy("day", *kind).agg(
+        F.count(F.lit(1)).alias("held_back"), F.count_if(F.col("day") == F.col("first_day")).alias("newly_held"))
+    # one row per calendar day, so numbering them in one task is cheap
+    days = runs.select("day").distinct().withColumn("number", F.row_number().over(Window.orderBy("day")))
+    in_order = Window.partitionBy(*kind).orderBy("number")
+    series = daily.join(days, "day").withColumn("series", F.col("number") - F.row_number().over(in_order))
+    length = F.row_number().over(Window.partitionBy(*kind, "series").orderBy("number")).cast("bigint")
+    return series.select("day", *kind, "held_back", "newly_held", length.alias("days_in_a_row"))
