@@ -31,22 +31,6 @@ STATUSES = (SENT, FAILED, RETRACTED)
 CONVERSION = "conversion"
 RETRACTION = "retraction"
 
-# Default action and goal names per platform and event type, used when no
-# name table is supplied (Google action names, then Microsoft goal names).
-DEFAULT_ACTION_NAMES = {
-    (GOOGLE, TRIAL_START): "Trial Start DWH",
-    (GOOGLE, MONTHLY): "Monthly Subscription DWH",
-    (GOOGLE, YEARLY): "Yearly Subscription DWH",
-    (GOOGLE, DOCUMENT): "Document Purchase DWH",
-    (GOOGLE, CHAT): "Chat Purchase DWH",
-    (MICROSOFT, TRIAL_START): "UET Trial Start",
-    (MICROSOFT, MONTHLY): "UET Monthly Subscription",
-    (MICROSOFT, YEARLY): "UET Yearly Subscription",
-    (MICROSOFT, DOCUMENT): "UET Document Purchase",
-    (MICROSOFT, CHAT): "UET Chat Purchase",
-}
-
-
 @dataclass(frozen=True)
 class SyncConfig:
     """Options of one sync run.

@@ -63,14 +63,6 @@ def route_refunds(matches: DataFrame) -> DataFrame:
     return matches.where(F.col("platform").isin(GOOGLE, MICROSOFT))
 
 
-def default_action_names(spark) -> DataFrame:
-    """The built-in action and goal names, for deployments without a name table."""
-    from clickback.config import DEFAULT_ACTION_NAMES
-
-    rows = [(platform, event_type, name) for (platform, event_type), name in DEFAULT_ACTION_NAMES.items()]
-    return spark.createDataFrame(rows, "platform string, event_type string, action_name string")
-
-
 def resolve_actions(pairs: DataFrame, action_names: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach ``action_name``, Google ``resource_name`` and a ``resolved`` flag.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickback.config import CONVERSION, RETRACTION, SyncConfig
-from clickback.operators.attribution import default_action_names, resolve_actions
+from clickback.operators.attribution import resolve_actions
 from clickback.operators.batching import assign_batches, batch_id
 from clickback.operators.delivery import Transport, deliver_batches, request_bodies
 from clickback.operators.outcomes import outcome_ledger_rows
@@ -87,13 +87,14 @@ def outbox_rows(src: Sources, cfg: SyncConfig, tag: str, kinds=(CONVERSION, RETR
     retractions carry the original's action name.
     """
     queued = queued_rows(src, cfg, ledger, tuple(kinds))
-    names = src.action_names if src.has("conversion_action_names") else default_action_names(src.spark)
+    if not src.has("conversion_action_names"):
+        raise ValueError("conversion_action_names is missing: it holds the action and goal names of the ad accounts")
     cols = ["platform", "kind", "event_type", "event_id", "user_id", "click_id", "conversion_time",
             "conversion_value", "conversion_action", "original_event_id"]
     parts = []
     held_back = None
     if CONVERSION in kinds:
-        resolved = resolve_actions(queued.where(F.col("kind") == CONVERSION), names, src.action_catalog)
+        resolved = resolve_actions(queued.where(F.col("kind") == CONVERSION), src.action_names, src.action_catalog)
         held_back = resolved.where(~F.col("resolved"))
         parts.append(resolved.where(F.col("resolved")).withColumn("conversion_action", F.col("action_name"))
                      .select(*cols))
