@@ -20,7 +20,7 @@ from clickback.llm.textblocks import text_blocks
 
 END_OF_DOCUMENT = (0).to_bytes(4, "little")
 #: Pieces of text remembered with their ids, in each task.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_000_000
 #: Bins with no more free places than this take no part in later rounds.
 NEARLY_FULL = 2
 #: Bins packed at a time; bounds the memory of a task.
@@ -48,26 +48,39 @@ class PieceTokenizer:
         return np.array(self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words with a space before them.
+        """Remember the ids of words with a space before them, or with the line break that they start with.
 
-        Words without white space are tokenized many at a time: a line break between them is a token of its own.
+        They are tokenized many at a time, unless they hold other white space: a line break between two words is
+        a token of its own.
         """
-        plain = []
+        after_space, after_break = [], []
         for word in words:
-            if len(word.split()) == 1 and not word[0].isspace() and not word[-1].isspace():
-                plain.append(word)
+            bare = word[1:] if word[0] == "\n" else word
+            if bare.split() != [bare]:
+                self.ids[word] = self._encoded(word if word[0] == "\n" else f" {word}")
+            elif bare is word:
+                after_space.append(word)
             else:
-                self.ids[word] = self._encoded(f" {word}")
-        for start in range(0, len(plain), 2_000):
-            part = plain[start:start + 2_000]
-            ids = np.frombuffer(self._encoded("".join(f" {word}\n" for word in part) + "."), "<u4")
-            data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.line_break)).tolist()
-            for word, begin, end in zip(part, [0, *(end + 4 for end in ends[:-1])], ends, strict=True):
-                self.ids[word] = data[begin:end]
+                after_break.append(word)
+        for part, text, kept in self._bulks(after_space, after_break):
+            ids = np.frombuffer(self._encoded(text), "<u4")
+            data, breaks = ids.tobytes(), (4 * np.flatnonzero(ids == self.line_break)).tolist()
+            for word, begin, end in zip(part, breaks[:-1], breaks[1:], strict=True):
+                self.ids[word] = data[begin + 4 - kept:end]
+
+    @staticmethod
+    def _bulks(after_space: list[str], after_break: list[str]) -> Iterator[tuple[list[str], str, int]]:
+        """Words, their joint text between line breaks, and how many bytes of the break's id belong to each word."""
+        for start in range(0, len(after_space), 2_000):
+            part = after_space[start:start + 2_000]
+            yield part, "." + "".join(f"\n {word}" for word in part) + "\n.", 0
+        for start in range(0, len(after_break), 2_000):
+            part = after_break[start:start + 2_000]
+            yield part, "." + "".join(part) + "\n.", 4
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [_between_words.split(text) if text[:1].isspace() or text[-1:].isspace() or _two_spaces.search(text)
-                 else text.split(" ") for text in texts]
+                 else text.replace("\n", " \n").split(" ") for text in texts]
         if len(self.ids) > CACHED_PIECES:
             self.ids.clear()
         self._learn(list(set().union(*(words[1:] for words in split)) - self.ids.keys()))
