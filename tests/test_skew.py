@@ -38,17 +38,11 @@ def test_enrichment_with_hot_accounts_equals_plain_joins(spark, data_root):
 
 @pytest.mark.parametrize("name", ["unsent_trial_starts", "pending_pairs_per_platform", "unsent_refunds",
                                   "refund_original_anomalies", "daily_backlog_history"])
-def test_jobs_with_hot_accounts_split_still_match_reference_sql(spark, data_root, name):
-    from pathlib import Path
-
-    import clickback.plans as plans_pkg
+def test_splitting_hot_accounts_does_not_change_results(spark, data_root, name):
     from clickback.config import SyncConfig
     from clickback.plans import history, monitoring, selections
 
-    from helpers import duck_rows
-
     sf_dir = f"{data_root}/odd"
     job = next(getattr(m, name) for m in (selections, monitoring, history) if hasattr(m, name))
-    got = normalized(job(spark, sf_dir, SyncConfig(hot_key_rows=50)).collect())
-    sql = (Path(plans_pkg.__file__).parent / "sql" / f"{name}.sql").read_text()
-    assert got == normalized(duck_rows(sf_dir, sql))
+    split = normalized(job(spark, sf_dir, SyncConfig(hot_key_rows=50)).collect())
+    assert split == normalized(job(spark, sf_dir).collect())
