@@ -61,6 +61,34 @@ def request_bodies(outbox: DataFrame, catalog: DataFrame, users: DataFrame, cfg:
                           F.when(F.col("platform") == GOOGLE, google_body).otherwise(microsoft_body).alias("request"))
 
 
+def google_requests(outbox: DataFrame, catalog: DataFrame, users: DataFrame, cfg: SyncConfig,
+                    customer_id: str) -> DataFrame:
+    """The Google request of each outbox batch, with its operations listed beside the JSON in ``request``.
+
+    Rows whose action Google doesn't list are left out and counted in ``held_back``.
+    """
+    email = F.filter("user_identifiers", lambda i: i["hashed_email"].isNotNull())
+    conversions = pl.google_conversion_json(pl.google_conversions(outbox, catalog, users, cfg, keep_position=True)).select(
+        "kind", "batch_id", "batch_index", "conversion_action", "order_id", F.col("conversion_date_time").alias("event_time"),
+        F.get(email, F.lit(0))["hashed_email"].alias("hashed_email"), "payload")
+    retractions = pl.google_retraction_json(pl.google_retractions(outbox, catalog, keep_position=True)).select(
+        "kind", "batch_id", "batch_index", "conversion_action", "order_id", F.col("adjustment_date_time").alias("event_time"),
+        F.lit(None).cast("string").alias("hashed_email"), "payload")
+    rows = conversions.unionByName(retractions)
+    sendable = F.col("conversion_action").isNotNull()
+    parts = ["batch_index", "conversion_action", "order_id", "event_time", "hashed_email"]
+    batches = rows.groupBy("kind", "batch_id").agg(
+        F.array_sort(F.collect_list(F.when(sendable, F.struct(*parts, "payload")))).alias("rows"),
+        F.count_if(~sendable).alias("held_back"))
+    field = F.when(F.col("kind") == RETRACTION, F.lit("conversion_adjustments")).otherwise(F.lit("conversions"))
+    body = F.concat(F.lit('{"customer_id":"'), F.lit(customer_id), F.lit('","partial_failure":true,"'), field, F.lit('":['),
+                    F.array_join("rows.payload", ","), F.lit("]}"))
+    return batches.select(
+        "kind", "batch_id", F.lit(customer_id).alias("customer_id"), F.lit(True).alias("partial_failure"),
+        F.transform("rows", lambda r: F.struct(*[r[p].alias(p) for p in parts])).alias("operations"), "held_back",
+        body.alias("request"))
+
+
 def _send_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:

@@ -60,12 +60,15 @@ def _row_errors(resp: DataFrame, errors: Column, index: Column, message: Column)
 
 def _join_outcomes(queued: DataFrame, resp: DataFrame, errors: DataFrame, batch_fail: Column,
                    keep: list[str]) -> DataFrame:
-    rows = queued.join(resp, BATCH_KEY, "inner")
+    # Each answer is judged once, before it is joined to its rows; its body goes no further.
+    failed = batch_fail.isNotNull() | F.col("error_kind").isNotNull()
+    verdicts = resp.select(*BATCH_KEY, failed.alias("batch_failed"), batch_fail.alias("batch_message"))
+    rows = queued.join(verdicts, BATCH_KEY, "inner")
     rows = rows.join(errors, [*BATCH_KEY, "batch_index"], "left")
     named = F.coalesce(F.col("row_named"), F.lit(False))
-    message = F.when(batch_fail.isNotNull(), batch_fail).when(named, F.col("row_message")).otherwise(F.lit(OK))
-    success = batch_fail.isNull() & ~named
-    return rows.select(*keep, success.alias("success"), message.alias("message"))
+    message = F.when(F.col("batch_failed"), F.col("batch_message")).when(named, F.col("row_message")) \
+        .otherwise(F.lit(OK))
+    return rows.select(*keep, (~F.col("batch_failed") & ~named).alias("success"), message.alias("message"))
 
 
 def google_outcomes(outbox: DataFrame, responses: DataFrame, keep: list[str] | None = None) -> DataFrame:

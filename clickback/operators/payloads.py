@@ -35,8 +35,10 @@ def catalog_resources(catalog: DataFrame) -> DataFrame:
 
 
 def _one_per_user(users: DataFrame) -> DataFrame:
-    """The least row, by its personal data, of each user that has several."""
-    least = users.groupBy("user_id").agg(F.min(F.struct(*PERSONAL_COLUMNS)).alias("u"))
+    """Of each user that has several rows the one with the least email hash, then the least personal data."""
+    email = hash_email("email")
+    least = users.groupBy("user_id").agg(
+        F.min(F.struct(email.isNull().alias("no_email"), email.alias("email_hash"), *PERSONAL_COLUMNS)).alias("u"))
     return least.select("user_id", *[F.col(f"u.{c}").alias(c) for c in PERSONAL_COLUMNS])
 
 
@@ -101,7 +103,7 @@ def microsoft_conversions(outbox: DataFrame, users: DataFrame, cfg: SyncConfig |
     cfg = cfg or SyncConfig()
     rows = _queued(outbox, MICROSOFT, CONVERSION)
     if cfg.enhanced:
-        people = _one_per_user(users) if keep_position else users
+        people = _one_per_user(users.select("user_id", *PERSONAL_COLUMNS)) if keep_position else users
         rows = rows.join(people.select("user_id", "email"), "user_id", "left")
         em = hash_email("email")
     else:

@@ -13,9 +13,11 @@ from clickback.operators import outcomes as oc
 from clickback.operators.attribution import route_refunds
 from clickback.operators import payloads as pl
 from clickback.operators.batching import assign_batches, outbox_requests
+from clickback.operators.delivery import google_requests
 from clickback.plans.common import open_run
 from clickback.plans.selections import pending_pairs, unsent_refund_rows
 from clickback.schemas import OUTCOME_COLUMNS, PERSONAL_COLUMNS
+from clickback.session import new_work_dir
 from clickback.sources.tables import Sources
 
 
@@ -89,6 +91,18 @@ def delivery_requests(spark: SparkSession, source_dir: str, config: SyncConfig |
     return outbox_requests(src.outbox, cfg)
 
 
+def google_upload_requests(spark: SparkSession, source_dir: str, config: SyncConfig | None = None,
+                           customer_id: str = "1234567890") -> DataFrame:
+    """Write the whole Google request of each outbox batch below the shared folder; returns their operations.
+
+    The default customer id is a placeholder.
+    """
+    src, cfg = open_run(spark, source_dir, config, clock=False)
+    location = new_work_dir(spark, "google-requests")
+    google_requests(src.outbox, src.action_catalog, src.dim_users, cfg, customer_id).write.parquet(location)
+    return spark.read.parquet(location).drop("request")
+
+
 # --------------------------------------------------------------------------- batching
 
 def queued_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None,

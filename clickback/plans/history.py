@@ -37,14 +37,15 @@ def next_event_after(starts: DataFrame, hits: DataFrame, bucket_micros: int = HO
     s = starts.select("key", "t", bucket.alias("_b"), F.lit(0).alias("_kind"), F.struct(*extra).alias("_p"))
     h = hits.select("key", "t", bucket.alias("_b"), F.lit(1).alias("_kind"),
                     F.lit(None).cast(s.schema["_p"].dataType).alias("_p"))
-    within = (Window.partitionBy("key", "_b").orderBy("t", "_kind")
-              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Backwards in time, so that the windows grow row by row instead of being computed anew for each.
+    within = (Window.partitionBy("key", "_b").orderBy(F.desc("t"), F.desc("_kind"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     marked = (s.unionByName(h)
               .withColumn("_next", F.min(F.when(F.col("_kind") == 1, F.col("t"))).over(within))
               .where(F.col("_kind") == 0))
     firsts = h.groupBy("key", "_b").agg(F.min("t").alias("_first"))
     start_buckets = s.select("key", "_b").distinct().withColumn("_first", F.lit(None).cast("timestamp"))
-    later = Window.partitionBy("key").orderBy("_b").rangeBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("key").orderBy(F.desc("_b")).rangeBetween(Window.unboundedPreceding, -1)
     after = (start_buckets.unionByName(firsts)
              .withColumn("_after", F.min("_first").over(later))
              .groupBy("key", "_b").agg(F.min("_after").alias("_after")))
@@ -74,11 +75,10 @@ def daily_backlog_history(spark: SparkSession, source_dir: str, config: SyncConf
                           days: int = 31) -> DataFrame:
     """Pending pairs per platform at the start of each of the ``days`` days before the run.
 
-    One plan replays every day: each pair is expanded to the days on which it
-    was already loaded and still inside the lookback (at most
-    ``lookback_days + 1`` days), and the ledger is reduced to two times per
-    pair, the first send and the moment the family's retry budget ran out, so
-    no per-day ledger scan is needed.
+    One plan replays every day: a pair is pending from the day after it was
+    loaded until it leaves the lookback, is sent or runs out of retries. The
+    ledger is reduced to the latter two times per pair and joined to the pairs
+    before they are counted on each of their days.
     """
     src, cfg = open_run(spark, source_dir, config)
     as_of = cfg.require_as_of()
@@ -104,7 +104,8 @@ def daily_backlog_history(spark: SparkSession, source_dir: str, config: SyncConf
     # Day D counts a row when ingested_at < D and conversion_time >= D - lookback.
     lo = F.greatest(F.date_add(utc_date("ingested_at"), 1), F.lit(first_day))
     hi = F.least(F.date_add(utc_date("conversion_time"), cfg.lookback_days), F.lit(last_day))
-    on_days = routed.where(lo <= hi).withColumn("day", F.explode(F.sequence(lo, hi)))
+    pairs = routed.groupBy("event_id", "event_type", "family", "platform").agg(
+        F.min(lo).alias("lo"), F.max(hi).alias("hi"))
     ledger = src.ledger
     first_sent = ledger.where(F.col("status") == SENT).groupBy("event_id", "platform").agg(
         F.min("sent_at").alias("first_sent_at"))
@@ -113,12 +114,10 @@ def daily_backlog_history(spark: SparkSession, source_dir: str, config: SyncConf
     nth = Window.partitionBy("event_id", "platform", "family").orderBy(F.col("sent_at").asc_nulls_last())
     spent = (fails.withColumn("_n", F.row_number().over(nth)).where(F.col("_n") == max(cfg.max_retries, 1))
              .select("event_id", "platform", "family", F.col("sent_at").alias("spent_at")))
-    day_micros = F.unix_date("day").cast("long") * DAY_MICROS
-    pending = (on_days.join(first_sent, ["event_id", "platform"], "left")
-               .join(spent, ["event_id", "platform", "family"], "left")
-               .where((F.col("first_sent_at").isNull() | (F.unix_micros("first_sent_at") >= day_micros))
-                      & (F.col("spent_at").isNull() | (F.unix_micros("spent_at") >= day_micros))))
-    counts = (pending.select("day", "platform", "event_type", "event_id").distinct()
+    last = F.least("hi", utc_date("first_sent_at"), utc_date("spent_at"))  # nulls don't count
+    counts = (pairs.join(first_sent, ["event_id", "platform"], "left")
+              .join(spent, ["event_id", "platform", "family"], "left")
+              .where(F.col("lo") <= last).select("platform", F.explode(F.sequence("lo", last)).alias("day"))
               .groupBy("day", "platform").agg(F.count(F.lit(1)).alias("pending")))
     grid = labels(spark, [(first_day + timedelta(days=i), p) for i in range(days) for p in PLATFORMS],
                   "day date, platform string")

@@ -75,6 +75,15 @@ def unsent_wide(src: Sources, cfg: SyncConfig, families=FAMILIES, use_ledger: bo
     return project(wide, CONVERSION_EVENT_COLUMNS + ["family"])
 
 
+def attributable_pairs(src: Sources, cfg: SyncConfig) -> DataFrame:
+    """Events in the lookback, one row per platform with a usable click id (more with repeated dimension rows)."""
+    events = conversion_events(src.trials, src.payments, FAMILIES, False, cfg.cutoff)
+    with_ids = resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=False,
+                                                   hot_key_rows=cfg.hot_key_rows))
+    return route_by_platform(with_ids, ["event_id", "event_type", "family", "user_id", "conversion_time",
+                                        "conversion_value"])
+
+
 def pending_pairs(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None) -> DataFrame:
     """One row per (event_type, event_id, platform) still to send, judged per platform.
 
@@ -82,13 +91,7 @@ def pending_pairs(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None
     least id wins. A pair is dropped when the platform has a ``sent`` row for
     the event (any type) or the event's family is out of retries there.
     """
-    ledger = src.ledger if ledger is None else ledger
-    events = conversion_events(src.trials, src.payments, FAMILIES, False, cfg.cutoff)
-    with_ids = resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=False,
-                                                   hot_key_rows=cfg.hot_key_rows))
-    routed = route_by_platform(with_ids, ["event_id", "event_type", "family", "user_id", "conversion_time",
-                                          "conversion_value"])
-    joined = with_ledger_stats(routed, ledger)
+    joined = with_ledger_stats(attributable_pairs(src, cfg), src.ledger if ledger is None else ledger)
     on_google = F.col("platform") == GOOGLE
     sent_here = F.when(on_google, F.col(sent_col(GOOGLE))).otherwise(F.col(sent_col(MICROSOFT)))
     gone_here = F.when(on_google, exhausted(GOOGLE, "family", cfg.max_retries)) \

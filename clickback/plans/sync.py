@@ -21,16 +21,21 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from clickback.config import CONVERSION, RETRACTION, SyncConfig
+from clickback.config import CONVERSION, GOOGLE, RETRACTION, SyncConfig
 from clickback.operators.attribution import resolve_actions
 from clickback.operators.batching import assign_batches, batch_id
 from clickback.operators.delivery import Transport, deliver_batches, request_bodies
+from clickback.operators.joins import broadcast_if_small
 from clickback.operators.outcomes import outcome_ledger_rows
+from clickback.operators.payloads import catalog_resources
 from clickback.plans.delivery import queued_rows
+from clickback.plans.ledger_reports import run_tallies
 from clickback.plans.monitoring import outcome_summary
 from clickback.schemas import LEDGER, OUTBOX, OUTBOX_COLUMNS, RESPONSES
 from clickback.session import checkpoint_root
@@ -38,6 +43,9 @@ from clickback.sources.ledger import append_ledger, ensure_ledger, path_exists,
 from clickback.sources.tables import Sources, conform
 
 
+HELD_BACK_COLUMNS = ["event_type", "event_id", "platform", "action_name", "resource_name"]
+
+
 @dataclass(frozen=True)
 class Store:
     """Where one deployment keeps its tables (a shared file system or object store)."""
@@ -80,40 +88,45 @@ def read_responses(spark: SparkSession, store: Store, tag: str | None = None) ->
 
 
 def outbox_rows(src: Sources, cfg: SyncConfig, tag: str, kinds=(CONVERSION, RETRACTION),
-                ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The outbox rows of one run step and the conversions held back as unresolved.
+                ledger: DataFrame | None = None, hold_retractions: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The outbox rows of one run step and the rows held back as unresolved.
 
     Conversions need a resolved action (name, and for Google a resource id);
-    retractions carry the original's action name.
+    retractions carry the original's action name. With ``hold_retractions`` those
+    whose action Google no longer lists are held back too, as it would reject them.
     """
     queued = queued_rows(src, cfg, ledger, tuple(kinds))
     if not src.has("conversion_action_names"):
         raise ValueError("conversion_action_names is missing: it holds the action and goal names of the ad accounts")
     cols = ["platform", "kind", "event_type", "event_id", "user_id", "click_id", "conversion_time",
             "conversion_value", "conversion_action", "original_event_id"]
-    parts = []
-    held_back = None
+    parts, held_back = [], []
     if CONVERSION in kinds:
         resolved = resolve_actions(queued.where(F.col("kind") == CONVERSION), src.action_names, src.action_catalog)
-        held_back = resolved.where(~F.col("resolved"))
+        held_back.append(resolved.where(~F.col("resolved")).select(*HELD_BACK_COLUMNS))
         parts.append(resolved.where(F.col("resolved")).withColumn("conversion_action", F.col("action_name"))
                      .select(*cols))
     if RETRACTION in kinds:
-        parts.append(queued.where(F.col("kind") == RETRACTION)
-                     .withColumn("conversion_action", F.col("original_conversion_action")).select(*cols))
-    if held_back is None:
-        held_back = src.spark.createDataFrame([], "event_type string, event_id string, platform string, "
-                                                  "action_name string, resource_name string, resolved boolean")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    batched = assign_batches(rows, cfg)
+        refunds = (queued.where(F.col("kind") == RETRACTION)
+                   .withColumn("conversion_action", F.col("original_conversion_action")))
+        if hold_retractions:
+            refunds = refunds.join(broadcast_if_small(catalog_resources(src.action_catalog)), "conversion_action", "left")
+            sendable = (F.col("platform") != GOOGLE) | F.col("resource_name").isNotNull()
+            held_back.append(refunds.where(~sendable).withColumn("action_name", F.col("conversion_action"))
+                             .select(*HELD_BACK_COLUMNS))
+            refunds = refunds.where(sendable)
+        parts.append(refunds.select(*cols))
+    batched = assign_batches(reduce(DataFrame.unionByName, parts), cfg)
     out = batched.withColumn("batch_id", batch_id(tag)).withColumn("prepared_at", F.lit(cfg.require_as_of()))
-    return out.select(*OUTBOX_COLUMNS), held_back
+    nothing = src.spark.createDataFrame([], ", ".join(f"{c} string" for c in HELD_BACK_COLUMNS))
+    return out.select(*OUTBOX_COLUMNS), reduce(DataFrame.unionByName, held_back, nothing)
 
 
 def prepare_outbox(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str,
-                   kinds=(CONVERSION, RETRACTION), ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                   kinds=(CONVERSION, RETRACTION), ledger: DataFrame | None = None,
+                   hold_retractions: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write the outbox of one run step, unless it is stored; returns it (read back) and the held-back rows."""
-    rows, held_back = outbox_rows(src, cfg, tag, kinds, ledger)
+    rows, held_back = outbox_rows(src, cfg, tag, kinds, ledger, hold_retractions)
     if read_outbox(spark, store, tag).isEmpty():
         _write_run(rows, store.outbox, tag)
     return read_outbox(spark, store, tag), held_back
@@ -121,21 +134,24 @@ def prepare_outbox(spark: SparkSession, src: Sources, cfg: SyncConfig, store: St
 
 def deliver_outbox(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str,
                    transport: Transport, outbox: DataFrame | None = None, customer_id: str = "",
-                   parallelism: int | None = None) -> DataFrame:
+                   parallelism: int | None = None, wave: int = 1_000) -> DataFrame:
     """Send the run step's batches that have no stored answer yet; store the answers.
 
-    Returns all stored answers of the step.
+    About ``wave`` batches are sent at a time and their answers stored before the
+    next ones go out, so a stop loses the answers of one wave at most. Returns all
+    stored answers of the step.
     """
     outbox = read_outbox(spark, store, tag) if outbox is None else outbox
     key = ["platform", "kind", "batch_id"]
     answered = read_responses(spark, store, tag).select(*key).distinct()
     todo = outbox.join(answered, key, "left_anti")
-    requests = request_bodies(todo, src.action_catalog, src.dim_users, cfg, customer_id)
-    responses = deliver_batches(requests, transport, parallelism)
-    attempt = uuid.uuid4().hex
-    (responses.withColumn("run_id", F.lit(tag)).withColumn("attempt", F.lit(attempt))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "attempt").parquet(store.responses))
+    waves = -(-todo.select(*key).distinct().count() // wave)
+    for number in range(waves):
+        part = todo.where(F.pmod(F.xxhash64(*key), F.lit(waves)) == number)
+        requests = request_bodies(part, src.action_catalog, src.dim_users, cfg, customer_id)
+        responses = deliver_batches(requests, transport, parallelism)
+        (responses.withColumn("run_id", F.lit(tag)).withColumn("attempt", F.lit(uuid.uuid4().hex))
+         .write.mode("append").partitionBy("run_id", "attempt").parquet(store.responses))
     return read_responses(spark, store, tag)
 
 
@@ -159,6 +175,7 @@ class RunResult:
     appended: DataFrame
     held_back: DataFrame
     summary: DataFrame
+    steps: DataFrame | None = None
 
 
 def summarize(spark: SparkSession, appended: DataFrame) -> DataFrame:
@@ -185,18 +202,19 @@ def sync_run(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, t
     ledger = read_ledger(spark, store.ledger)
     attempt = uuid.uuid4().hex[:12]
     step = run_tag(cfg, CONVERSION, attempt)
-    _, held_back = prepare_outbox(spark, src, cfg, store, step, (CONVERSION,), ledger)
     checkpoint_root(spark)
-    held_back = held_back.checkpoint()
+    _, unresolved = prepare_outbox(spark, src, cfg, store, step, (CONVERSION,), ledger)
+    held_back = unresolved.checkpoint()
     deliver_outbox(spark, src, cfg, store, step, transport, customer_id=customer_id)
     conversions = record_outcomes(spark, cfg, store, step)
     ledger = read_ledger(spark, store.ledger)
     step = run_tag(cfg, RETRACTION, attempt)
-    prepare_outbox(spark, src, cfg, store, step, (RETRACTION,), ledger)
+    _, unresolved = prepare_outbox(spark, src, cfg, store, step, (RETRACTION,), ledger, hold_retractions=True)
+    held_back = held_back.unionByName(unresolved.checkpoint())
     deliver_outbox(spark, src, cfg, store, step, transport, customer_id=customer_id)
     retractions = record_outcomes(spark, cfg, store, step)
     appended = conversions.unionByName(retractions)
-    return RunResult(appended, held_back, summarize(spark, appended))
+    return RunResult(appended, held_back, summarize(spark, appended), run_tallies(appended, held_back))
 
 
 def resume_sync(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str,

@@ -134,12 +134,13 @@ class Sources:
     def responses(self) -> DataFrame:
         return self.table("delivery_responses")
 
+    def with_frames(self, **frames: DataFrame) -> "Sources":
+        """A copy in which the named tables are the given DataFrames."""
+        return Sources(self.spark, dict(self.locations), self.fmt, {**self._cache, **frames})
+
     def with_ledger(self, ledger: DataFrame) -> "Sources":
         """A copy whose ledger is the given DataFrame (e.g. a ledger store read back)."""
-        copy = Sources(self.spark, dict(self.locations), self.fmt)
-        copy._cache = dict(self._cache)
-        copy._cache["ad_conversion_log"] = ledger
-        return copy
+        return self.with_frames(ad_conversion_log=ledger)
 
     def with_table(self, name: str, path: str) -> "Sources":
         """A copy that reads ``name`` from another location."""

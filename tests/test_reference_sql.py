@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 
 import clickback.plans as plans_pkg
-from clickback.plans import delivery, history, monitoring, selections
+from clickback.plans import delivery, history, ledger_reports, maintenance, monitoring, selections
 
 from helpers import duck_rows, normalized
 
 SQL_DIR = Path(plans_pkg.__file__).parent / "sql"
-MODULES = [selections, delivery, monitoring, history]
+MODULES = [selections, delivery, monitoring, history, ledger_reports, maintenance]
 JOBS = {p.stem: getattr(m, p.stem) for p in sorted(SQL_DIR.glob("*.sql")) for m in MODULES if hasattr(m, p.stem)}
 
 
