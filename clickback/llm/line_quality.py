@@ -41,7 +41,6 @@ class LineRules:
 
 
 _marks = re.compile(r"[#*$%&|<>!{}\\~^=]")
-_letters = re.compile(r"[^\W\d_]")
 
 
 def line_fault(line: str, rules: LineRules) -> str | None:
@@ -52,7 +51,7 @@ def line_fault(line: str, rules: LineRules) -> str | None:
         return "navigation"
     if len(_marks.findall(line)) > rules.max_symbol_share * letters and len(words) > 2:
         return "punctuation"
-    if len(words) > 3 and line.upper() == line and len(_letters.findall(line)) > rules.max_capital_share * letters:
+    if len(words) > 3 and sum(map(str.isupper, line)) > rules.max_capital_share * sum(map(str.isalpha, line)):
         return "capitals"
     if len(words) <= rules.max_boilerplate_words and BOILERPLATE.search(line.lower()):
         return "boilerplate"

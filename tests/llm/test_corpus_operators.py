@@ -220,6 +220,17 @@ def test_quality_verdicts(spark, nothing):
     assert line_quality.clean_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("text", [
+    "ذهب الولد إلى المدرسة في الصباح الباكر\nثم عاد إلى البيت بعد الظهر مع أصدقائه",
+    "הילד הלך לבית הספר מוקדם בבוקר\nואחר כך חזר הביתה עם החברים שלו",
+    "아이는 아침 일찍 학교에 걸어서 갔다\n그리고 오후에 친구들과 함께 집으로 돌아왔다",
+])
+def test_scripts_without_case_are_not_capitals(spark, text):
+    found = line_quality.clean_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (found["kept"], found["lost_words"], found["clean_text"]) == (True, 0, text)
+    assert line_quality.line_fault("BUY THIS GREAT THING NOW", line_quality.LineRules()) == "capitals"
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark, nothing):
     rng = random.Random(9)
     passages = [sentence(rng, 30), sentence(rng, 20), None, "too short"]
