@@ -16,10 +16,19 @@ from clickback.llm.textblocks import WHITE_SPACE, RangeHashes, TextBlock, mixed,
 SPACES = WHITE_SPACE.decode()
 SYMBOLS = b"#*$%&|<>"
 PHRASE_WORDS = 5
-# Wording of page furniture, looked for in lower-cased lines of few words.
+# Phrases of page furniture, looked for in lower-cased lines of few words.
 BOILERPLATE = re.compile(
-    r"cookie|privacy policy|terms of (use|service)|all rights reserved|javascript|subscribe|sign (in|up)|log ?in"
-    r"|click here|read more|share (this|on)|skip to content|back to top"
+    r"(?<!\w)(?:"
+    r"(?:we|(?:this|our) (?:web)?site) uses? cookies|cookies? (?:policy|settings|preferences|notice|consent)"
+    r"|(?:accept|reject|allow|manage) (?:all cookies|all|cookies)|privacy (?:policy|notice)|terms (?:of (?:use|service)|(?:and|&) conditions)"
+    r"|(?:copyright )?(?:©|\(c\)) ?\d{4}(?: ?[-–] ?\d{4})?|all rights reserved"
+    r"|(?:please )?(?:enable|turn on) javascript|javascript is (?:disabled|required|not enabled)|requires javascript"
+    r"|subscribe(?: now| today)?(?: to (?:our|the) (?:newsletter|channel|mailing list))?"
+    r"|(?:please )?(?:sign (?:in|up)|log ?in)(?: or (?:sign up|register))?"
+    r"(?: (?:to (?:continue|comment|reply|your account)|with (?:google|facebook|email)))?"
+    r"|click here(?: (?:to|for) (?:\w+ )?\w+)?|read more|share (?:this|on)(?: (?:page|post|article|story|facebook|twitter|linkedin|whatsapp))?"
+    r"|skip to (?:main )?content|back to top"
+    r")(?!\w)"
 )
 
 _symbol = np.zeros(256, bool)
@@ -34,6 +43,7 @@ class LineRules:
     max_separator_share: float = 0.2    # items set apart by | or > per word: navigation
     max_capital_share: float = 0.7      # capitals among the letters of a line with over 3 words
     max_boilerplate_words: int = 12
+    max_boilerplate_share: float = 0.5  # characters of a line in phrases of page furniture
     min_distinct_share: float = 0.3     # distinct words among those of a line with over 10 words
     max_lost_share: float = 0.5         # of a document's words, in removed lines
     min_words: int = 10
@@ -53,8 +63,10 @@ def line_fault(line: str, rules: LineRules) -> str | None:
         return "punctuation"
     if len(words) > 3 and sum(map(str.isupper, line)) > rules.max_capital_share * sum(map(str.isalpha, line)):
         return "capitals"
-    if len(words) <= rules.max_boilerplate_words and BOILERPLATE.search(line.lower()):
-        return "boilerplate"
+    if len(words) <= rules.max_boilerplate_words:
+        plain = " ".join(words).lower()
+        if sum(map(len, BOILERPLATE.findall(plain))) > rules.max_boilerplate_share * len(plain):
+            return "boilerplate"
     if len(words) > 10 and len(set(words)) < rules.min_distinct_share * len(words):
         return "repetition"
     return None
@@ -69,10 +81,9 @@ def clean_lines(text: str, rules: LineRules) -> tuple[list[str], int, int, int]:
             continue
         n = len(line.encode().split())
         total += n
-        again = line in seen
-        repeats += again
+        repeats += line in seen
         seen.add(line)
-        if again or line_fault(line, rules):
+        if line_fault(line, rules):
             lost += n
         else:
             kept.append(line)
@@ -108,8 +119,8 @@ MEASURES = {
 def clean_documents(docs: DataFrame, rules: LineRules | None = None, with_text: bool = True) -> DataFrame:
     """Add quality measures, the verdict `kept` and the text without its bad lines.
 
-    Lines fail as navigation, for marks, capitals, boilerplate or repetition, or as equal to an earlier line. A
-    document is rejected if it has fewer than `min_words` words, repeats too many phrases, or loses more than
+    Lines fail as navigation, for marks, capitals, boilerplate or repetition; lines equal to an earlier one are
+    counted, but stay. A document is rejected if it has fewer than `min_words` words, repeats too many phrases, or loses more than
     `max_lost_share` of its words with the failed lines. Null and blank texts have no words and are rejected.
     Each row is judged alone, so repeated rows get the same verdict. Input columns named like a measure are
     replaced. Without `with_text`, `clean_text` is left out and so are the input texts.

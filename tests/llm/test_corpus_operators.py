@@ -231,6 +231,28 @@ def test_scripts_without_case_are_not_capitals(spark, text):
     assert line_quality.line_fault("BUY THIS GREAT THING NOW", line_quality.LineRules()) == "capitals"
 
 
+@pytest.mark.parametrize("line", [
+    "a modern design in the hall", "a dialog in the drawer", "wished to read more about the war", "and to sign in the presence of two",
+    "he would log in the northern woods", "the cookie jar stood on the shelf", "cookie jar", "allow me", "JavaScript",
+])
+def test_prose_with_words_of_page_furniture_stays(line):
+    assert line_quality.line_fault(line, line_quality.LineRules()) is None
+
+
+@pytest.mark.parametrize("line", [
+    "All rights reserved.", "© 2024 Example. All rights reserved.", "Sign in", "Log in or register to comment", "Read more »",
+    "Privacy Policy  Terms of Use", "We use cookies. Accept all?", "Please enable JavaScript", "Subscribe to our newsletter!", "Cookie settings",
+])
+def test_page_furniture_is_dropped(line):
+    assert line_quality.line_fault(line, line_quality.LineRules())
+
+
+def test_repeated_lines_stay():
+    play = "HAMLET.\nWho is there in the dark?\nGHOST.\nMark me.\nHAMLET.\nI will."
+    kept, lost, repeats, _ = line_quality.clean_lines(play, line_quality.LineRules())
+    assert ("\n".join(kept), lost, repeats) == (play, 0, 1)
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark, nothing):
     rng = random.Random(9)
     passages = [sentence(rng, 30), sentence(rng, 20), None, "too short"]
