@@ -267,6 +267,21 @@ def test_benchmark_passages_are_found_despite_changed_words(spark, nothing):
     assert decontamination.contaminated(nothing, benchmark, ["doc_id"]).count() == 0
 
 
+def test_benchmark_passages_are_found_in_parts_and_short_ones_whole(spark):
+    words = [f"p{i}" for i in range(440)]
+    middle, long, short = words[:40], words[40:], ["what", "is", "the", "boiling", "point"]
+    benchmark = spark.createDataFrame([(0, " ".join(middle)), (1, " ".join(long)), (2, " ".join(short)), (3, " ".join(["again"] * 5 + middle[:9]) * 5)],
+                                      "item_id long, text string")
+    texts = [
+        ["x", *middle[:20], "added", *middle[20:]], [*middle[:20], *middle[21:]], [*middle[:19], "p1-\n9", *middle[20:]],
+        ["x"] * 7 + long[100:300], ["So", "What", "is", "the", "boiling", "point?"], ["what", "is", "the", "melting", "point"],
+        middle[:15], long[:12] + ["x"] * 30 + long[200:212],
+    ]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["matched_words"], r["doc_word"]) for r in decontamination.contaminated(docs, benchmark, ["doc_id"]).collect()}
+    assert found == {(0, 0): (40, 1), (1, 0): (39, 0), (2, 0): (39, 0), (3, 1): (200, -93), (4, 2): (5, 1)}
+
+
 def test_licenses_need_their_sentences_in_order(spark, nothing):
     grant, use = licenses.SENTENCES["bsd-grant"], licenses.SENTENCES["bsd-source"]
     binary, names = licenses.SENTENCES["bsd-binary"], licenses.SENTENCES["bsd-names"]
