@@ -79,17 +79,19 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _described(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles and set of each row; equal sets have equal numbers."""
+    """doc_id, text_hash, n_shingles and set of each row; equal sets have equal numbers."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, block in text_blocks(batches):
             shingles = list(shingle_sets(block, width))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in shingles], pa.int64()),
-                 pa.array([set_id(s) if len(s) else None for s in shingles], pa.int64())], names=["doc_id", "n_shingles", "set"])
+                [part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in shingles], pa.int64()),
+                 pa.array([set_id(s) if len(s) else None for s in shingles], pa.int64())],
+                names=["doc_id", "text_hash", "n_shingles", "set"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set long")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        describe, f"doc_id {kind}, text_hash long, n_shingles long, set long")
 
 
 def _part_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -111,7 +113,7 @@ def _part_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
-    """The tiles that each member of a cluster belongs to: set, doc_id, tile and side.
+    """The tiles that each member of a cluster belongs to: set, doc_id, text_hash, tile and side.
 
     Similar sets lie in one size band or in two neighbours. Members of a band are dealt into chunks of bounded
     size, and each pair of chunks that can hold similar sets is a tile.
@@ -135,7 +137,8 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     own = tiles(F.col("chunks"), lambda c: tile(band, F.least(c, chunk), F.greatest(c, chunk), 0, 0))
     up = tiles(F.coalesce("above", F.lit(0)), lambda c: tile(band, chunk, c, 1, 0))
     down = tiles(F.coalesce("below", F.lit(0)), lambda c: tile(band - 1, c, chunk, 1, 1))
-    return dealt.select("set", "doc_id", F.explode(F.concat(own, up, down)).alias("t")).select("set", "doc_id", "t.*")
+    names = ["set", "doc_id", "text_hash"]
+    return dealt.select(*names, F.explode(F.concat(own, up, down)).alias("t")).select(*names, "t.*")
 
 
 def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -170,7 +173,7 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Ite
 def _links(tiled: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (u, v) between the sets of each tile."""
     wanted = stored_for_join(
-        tiled.groupBy("doc_id").agg(F.first("set").alias("set"), F.collect_list(F.struct("tile", "side")).alias("tiles")))
+        tiled.groupBy("doc_id", "text_hash").agg(F.first("set").alias("set"), F.collect_list(F.struct("tile", "side")).alias("tiles")))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, block in text_blocks(batches):
@@ -179,7 +182,8 @@ def _links(tiled: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
                 [part.column("set"), part.column("tiles"), pa.array([s.view(np.int64) for s in shingles], pa.list_(pa.int64())),
                  pa.array([set_id(s) for s in shingles], pa.int64())], names=["set", "tiles", "shingles", "found"])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "set", "tiles")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(wanted, ["doc_id", "text_hash"])
+    texts = texts.select("text", "set", "tiles")
     sets = texts.mapInArrow(rebuild, "set long, tiles array<struct<tile: long, side: int>>, shingles array<long>, found long")
     spread = sets.filter("set = found").select("set", "shingles", F.explode("tiles").alias("t")).select("t.*", "set", "shingles")
 
@@ -216,6 +220,22 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, text_hash, n_shingles and root of each row; linked rows have one root, those without shingles none."""
+    described = stored(_described(docs, width))
+    sets = described.filter("set is not null")
+    # the smallest set with a key stands for it
+    shared = _part_keys(docs, width, percent).withColumn("v", F.min("set").over(Window.partitionBy("key"))).filter("set > v")
+    clusters = connected_components(shared.select(F.col("set").alias("u"), "v"))
+    ids = sets.filter("doc_id is not null").groupBy("set").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("n_shingles"))
+    ids = ids.select("set", "first.*", "n_shingles")
+    members = stored(clusters.withColumnsRenamed({"node": "set", "root": "cluster"}).join(ids, "set"))
+    groups = connected_components(_links(_tiles(members, percent), docs, width, percent))
+    rooted = described.join(groups.withColumnRenamed("node", "set"), "set", "left")
+    return rooted.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id it is linked to.
 
@@ -224,31 +244,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     have no shingles and are linked to nothing. Repeated rows are linked like any equal texts. Rows without a
     doc_id are grouped, but never give a component its id; a component of such rows alone has none.
     """
-    described = stored(_described(docs, width))
-    sets = described.filter("set is not null")
-    # the smallest set with a key stands for it
-    shared = _part_keys(docs, width, percent).withColumn("v", F.min("set").over(Window.partitionBy("key"))).filter("set > v")
-    clusters = connected_components(shared.select(F.col("set").alias("u"), "v"))
-    ids = sets.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    members = stored(clusters.withColumnsRenamed({"node": "set", "root": "cluster"}).join(ids, "set").filter("doc_id is not null"))
-    groups = connected_components(_links(_tiles(members, percent), docs, width, percent))
-
-    rooted = described.select("doc_id", "n_shingles", "set").join(groups.withColumnRenamed("node", "set"), "set", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "set"))
+    rooted = _grouped(docs, width, percent)
     smallest = stored(rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id")))
     return rooted.join(smallest, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that give their group its id: the smallest doc_id of each. Same columns.
+    """One document of each group, that with the smallest doc_id. Same columns.
 
-    Rows without a doc_id stay; of rows that repeat a doc_id, one stays.
+    Rows without a doc_id stay; of rows that repeat both doc_id and text, at most one stays. Different texts that
+    share a doc_id are documents of their own.
     """
-    grouped = near_duplicates(docs, width, percent).filter("doc_id is not null")
-    kept = F.min(F.col("doc_id") == F.col("component_id"))
-    special = stored_for_join(grouped.groupBy("doc_id").agg(kept.alias("kept"), F.count("*").alias("n")).filter("n > 1 or not kept"))
-    once = docs.join(special.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(special.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rooted = _grouped(docs, width, percent).filter("doc_id is not null")
+    document = F.struct("doc_id", "text_hash")
+    first = stored(rooted.filter("root is not null").groupBy("root").agg(F.min(document).alias("first")))
+    kept = F.coalesce(document == F.col("first"), F.lit(True))
+    judged = rooted.join(first, "root", "left").groupBy("doc_id", "text_hash").agg(F.min(kept).alias("kept"), F.count("*").alias("n"))
+    special = stored_for_join(judged.filter("n > 1 or not kept").withColumnRenamed("text_hash", "_text_hash"))
+    keyed, keys = docs.withColumn("_text_hash", F.xxhash64("text")), ["doc_id", "_text_hash"]
+    once = keyed.join(special.select(*keys), keys, "left_anti")
+    repeated = keyed.join(special.filter("kept").select(*keys), keys, "left_semi").dropDuplicates(keys)
     columns = [f"`{c}`" for c in docs.columns]
     return once.select(*columns).unionAll(repeated.select(*columns))
