@@ -215,4 +215,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, with_ids: bool = False) -> DataFrame:
     """Tokenize whole documents and pack them; see tokenized_pieces and pack_pieces."""
-    return pack_pieces(tokenized_pieces(docs, tokenizer_path, length, with_ids), length)
+    pieces = tokenized_pieces(docs, tokenizer_path, length, with_ids)
+    if not with_ids:
+        return pack_pieces(pieces, length)
+    # the ids join their places at the end, so that they don't move in every round
+    columns = pieces.columns
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.drop("ids"), length)
+    return places.join(pieces.select("_row", "ids"), "_row").select(*columns, "sequence_id", "offset")

@@ -1,7 +1,7 @@
 """From raw documents to training sequences: clean, deduplicate, decontaminate, redact, pack.
 
 Each stage takes (spark, docs, folder) and gives the next one its documents, with the columns that came in; the last
-gives the place of every piece of text in the training sequences. `folder` holds the benchmark table.
+gives the token ids of every piece of text and its place in the training sequences. `folder` holds the benchmark table.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the tokenized documents in sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, queries.tokenizer_file(), queries.SEQUENCE_TOKENS)
+    """Place the tokenized documents in sequences of 2,048 tokens; the result holds the tokens."""
+    return packing.pack_documents(docs, queries.tokenizer_file(), queries.SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [
