@@ -1,7 +1,8 @@
 """Link texts whose word shingles have a high Jaccard similarity, and group the linked ones.
 
 A text's set of shingles is cut into parts by hash value. Two sets that are similar enough differ in fewer places
-than there are parts, so they share a whole part; sets that share none are never compared. Sets connected by shared
+than there are parts, so they share several whole parts, and one of these is rare: parts found in many texts, such as
+those of a common passage, are left aside. Sets that share no rare part are never compared. Sets connected by rare
 parts form a cluster. Inside a cluster, tiles hold the sets of neighbouring size bands, and hashed bitmaps bound the
 overlap of a pair from above before the sorted sets are intersected.
 """
@@ -10,7 +11,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickback.llm.components import connected_components
-from clickback.llm.storage import stored, stored_for_join
+from clickback.llm.storage import BROADCAST_ROWS, stored, stored_for_join
 from clickback.llm.textblocks import RangeHashes, TextBlock, mixed, text_blocks
 
 #: Growth of set sizes from one band to the next, for the shared parts.
 BAND_GROWTH = 1.5
+#: Bands that a key can name; the last one starts at 10 ** 11 shingles.
+BANDS = 64
 #: Bytes of shingle hashes in one side of a tile.
 TILE_BYTES = 8 << 20
 
@@ -45,35 +49,57 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(np.array([np.add.reduce(mixed(shingles)) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-@lru_cache(10_000)
-def _band(number: int, percent: int) -> tuple[int, int, np.ndarray]:
-    """Smallest set of a band, most places in which similar sets of the band differ, and its parts' lower bounds.
+@dataclass(frozen=True)
+class Band:
+    """How sets with `low` to `high` shingles are cut into parts.
 
-    There are a quarter more parts than needed, so that each set can leave out its emptiest ones: of the parts
-    that two similar sets share, the fullest is kept by both.
+    Similar sets of a band differ in at most `differ` places. There are more parts than that: each set can leave out
+    its `spare` emptiest parts and, of the others, the `spare` most frequent ones, and still shares a part with every
+    similar set, since both rank a shared part alike.
     """
-    low, high = math.ceil(BAND_GROWTH ** number), math.ceil(BAND_GROWTH ** (number + 1)) - 1
-    differ = 2 * high * (100 - percent) // (100 + percent)
-    parts = differ + 1 + (differ + 3) // 4
-    return low, differ, np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+
+    low: int
+    high: int
+    differ: int
+
+    @classmethod
+    def of(cls, number: int, percent: int) -> Band:
+        low, high = math.ceil(BAND_GROWTH ** number), math.ceil(BAND_GROWTH ** (number + 1)) - 1
+        return cls(low, high, 2 * high * (100 - percent) // (100 + percent))
+
+    @property
+    def spare(self) -> int:
+        return (self.differ + 7) // 8
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """Smallest hash of each part."""
+        parts = self.differ + 1 + 2 * self.spare
+        return np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+
+
+@lru_cache(1_000)
+def _band(number: int, percent: int) -> Band:
+    return Band.of(number, percent)
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set; any two sets with the asked similarity have one in common."""
+    """Hashes of the parts of a set, without the emptiest ones; the last bits name the band."""
     size = len(shingles)
     number = int(math.log(size, BAND_GROWTH))
-    while _band(number + 1, percent)[0] <= size:
+    while _band(number + 1, percent).low <= size:
         number += 1
-    while _band(number, percent)[0] > size:
+    while _band(number, percent).low > size:
         number -= 1
     keys = []
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(shingles))))
-    while 100 * size >= percent * _band(number, percent)[0]:  # also where a larger similar set would be
-        _, differ, bounds = _band(number, percent)
-        edges = np.append(np.searchsorted(shingles, bounds), size)
-        fullest = np.argsort(np.diff(edges), kind="stable")[-(differ + 1):]
+    while 100 * size >= percent * _band(number, percent).low:  # also where a larger similar set would be
+        band = _band(number, percent)
+        edges = np.append(np.searchsorted(shingles, band.bounds), size)
+        fullest = np.argsort(np.diff(edges), kind="stable")[band.spare:]
         content = sums[edges[fullest + 1]] - sums[edges[fullest]]
-        keys.append(mixed(content + fullest.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number)))
+        hashes = mixed(content + fullest.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        keys.append(hashes & ~np.uint64(BANDS - 1) | np.uint64(number))
         number += 1
     return np.concatenate(keys)
 
@@ -112,6 +138,22 @@ def _part_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(describe, "set long, key long")
 
 
+def _candidates(keys: DataFrame, percent: int) -> DataFrame:
+    """Edges (u, v) that connect all sets with a rare part in common.
+
+    A set has `spare` parts too many. Those that no other set holds are the rarest, so a set with few shared parts
+    keeps none of them.
+    """
+    same = Window.partitionBy("key")
+    shared = keys.select("set", "key", F.min("set").over(same).alias("low"), F.max("set").over(same).alias("high"),
+                         F.count("*").over(same).alias("n")).filter("low < high").select("set", "key", "n").distinct()
+    spare = F.lit([_band(number, percent).spare for number in range(BANDS)])
+    band = F.col("key").bitwiseAND(BANDS - 1)
+    commonest = Window.partitionBy("set", band).orderBy(F.desc("n"), "key")
+    rare = shared.withColumn("place", F.row_number().over(commonest)).filter(F.col("place") > F.get(spare, band.cast("int")))
+    return rare.select(F.col("set").alias("u"), F.min("set").over(same).alias("v")).filter("u > v").distinct()
+
+
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """The tiles that each member of a cluster belongs to: set, doc_id, text_hash, tile and side.
 
@@ -172,8 +214,10 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Ite
 
 def _links(tiled: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (u, v) between the sets of each tile."""
-    wanted = stored_for_join(
-        tiled.groupBy("doc_id", "text_hash").agg(F.first("set").alias("set"), F.collect_list(F.struct("tile", "side")).alias("tiles")))
+    wanted = stored(tiled.groupBy("doc_id", "text_hash").agg(
+        F.first("set").alias("set"), F.collect_list(F.struct("tile", "side")).alias("tiles")))
+    if (wanted.agg(F.sum(F.size("tiles"))).first()[0] or 0) <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, block in text_blocks(batches):
@@ -182,7 +226,8 @@ def _links(tiled: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
                 [part.column("set"), part.column("tiles"), pa.array([s.view(np.int64) for s in shingles], pa.list_(pa.int64())),
                  pa.array([set_id(s) for s in shingles], pa.int64())], names=["set", "tiles", "shingles", "found"])
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(wanted, ["doc_id", "text_hash"])
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
+    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
     texts = texts.select("text", "set", "tiles")
     sets = texts.mapInArrow(rebuild, "set long, tiles array<struct<tile: long, side: int>>, shingles array<long>, found long")
     spread = sets.filter("set = found").select("set", "shingles", F.explode("tiles").alias("t")).select("t.*", "set", "shingles")
@@ -224,12 +269,10 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, text_hash, n_shingles and root of each row; linked rows have one root, those without shingles none."""
     described = stored(_described(docs, width))
     sets = described.filter("set is not null")
-    # the smallest set with a key stands for it
-    shared = _part_keys(docs, width, percent).withColumn("v", F.min("set").over(Window.partitionBy("key"))).filter("set > v")
-    clusters = connected_components(shared.select(F.col("set").alias("u"), "v"))
-    ids = sets.filter("doc_id is not null").groupBy("set").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("n_shingles"))
-    ids = ids.select("set", "first.*", "n_shingles")
+    clusters = connected_components(_candidates(_part_keys(docs, width, percent), percent))
+    ids = sets.groupBy("set").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("n_shingles"))
+    ids = ids.select("set", "first.doc_id", "first.text_hash", "n_shingles")
     members = stored(clusters.withColumnsRenamed({"node": "set", "root": "cluster"}).join(ids, "set"))
     groups = connected_components(_links(_tiles(members, percent), docs, width, percent))
     rooted = described.join(groups.withColumnRenamed("node", "set"), "set", "left")
@@ -261,9 +304,9 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     first = stored(rooted.filter("root is not null").groupBy("root").agg(F.min(document).alias("first")))
     kept = F.coalesce(document == F.col("first"), F.lit(True))
     judged = rooted.join(first, "root", "left").groupBy("doc_id", "text_hash").agg(F.min(kept).alias("kept"), F.count("*").alias("n"))
-    special = stored_for_join(judged.filter("n > 1 or not kept").withColumnRenamed("text_hash", "_text_hash"))
-    keyed, keys = docs.withColumn("_text_hash", F.xxhash64("text")), ["doc_id", "_text_hash"]
+    special = stored_for_join(judged.filter("n > 1 or not kept"))
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keys = ["doc_id", "text_hash"]
     once = keyed.join(special.select(*keys), keys, "left_anti")
     repeated = keyed.join(special.filter("kept").select(*keys), keys, "left_semi").dropDuplicates(keys)
-    columns = [f"`{c}`" for c in docs.columns]
-    return once.select(*columns).unionAll(repeated.select(*columns))
+    return once.select("row.*").unionAll(repeated.select("row.*"))
