@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickback.llm import decontamination, licenses, line_quality, packing, repeats, secret_scan, sharding, shingle_join, storage, warc
+from clickback.llm import (
+    decontamination, licenses, line_quality, minhash_join, packing, periodic_runs, repeats, secret_scan, sharding, shingle_join,
+    source_divergence, storage, warc,
+)
 
 SHARDS = 40
 SEQUENCE_TOKENS = 2048
@@ -85,3 +88,28 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings found again anywhere."""
     found = repeats.without_repeats(table(spark, folder, "documents"), repeats.BYTES, 200, with_text=False)
     return found.select("doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def looping_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the one that repeats most often, and digests of runs and rest."""
+    def order(a: Column, b: Column) -> Column:
+        more, less = a["length"] * b["period"], b["length"] * a["period"]
+        later = F.struct(a["start"], a["period"]) > F.struct(b["start"], b["period"])
+        return F.when(more > less, -1).when(more < less, 1).when(later, 1).otherwise(-1)
+
+    found = periodic_runs.find_periodic_runs(docs).withColumn("top", F.get(F.array_sort("runs", order), F.lit(0)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.call_function("div", 1000 * F.col("top.length"), F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def vocabulary_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language are apart, and which terms set a source apart."""
+    return source_divergence.divergence_audit(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more of their five-word shingles, and which to keep."""
+    return minhash_join.near_duplicates(table(spark, folder, "documents"))

@@ -3,8 +3,8 @@
 A text's set of shingles is cut into parts by hash value. Two sets that are similar enough differ in fewer places
 than there are parts, so they share several whole parts, and one of these is rare: parts found in many texts, such as
 those of a common passage, are left aside. Sets that share no rare part are never compared. Sets connected by rare
-parts form a cluster. Inside a cluster, tiles hold the sets of neighbouring size bands, and hashed bitmaps bound the
-overlap of a pair from above before the sorted sets are intersected.
+parts form a cluster. Inside the tiles of a cluster, sizes and hashed bitmaps bound the overlap of a pair from above
+before the sorted sets are intersected.
 """
 
 from __future__ import annotations
@@ -12,41 +12,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickback.llm.components import connected_components
-from clickback.llm.storage import BROADCAST_ROWS, stored, stored_for_join
-from clickback.llm.textblocks import RangeHashes, TextBlock, mixed, text_blocks
+from clickback.llm.set_clusters import document_components, grouped, set_keys
+from clickback.llm.storage import stored, stored_for_join
+from clickback.llm.textblocks import mixed
 
 #: Growth of set sizes from one band to the next, for the shared parts.
 BAND_GROWTH = 1.5
 #: Bands that a key can name; the last one starts at 10 ** 11 shingles.
 BANDS = 64
-#: Bytes of shingle hashes in one side of a tile.
-TILE_BYTES = 8 << 20
-
-
-def shingle_sets(block: TextBlock, width: int) -> Iterator[np.ndarray]:
-    """For each row the sorted hashes of its distinct shingles; all words as one shingle if they are fewer."""
-    hashes = RangeHashes(block.word_symbols(lower=True))
-    windows = hashes.windows(width)
-    windows = np.append(windows, np.zeros(len(block.word_start) - len(windows), np.uint64))
-    for first, end in zip(block.first_word[:-1].tolist(), block.first_word[1:].tolist(), strict=True):
-        if end - first >= width:
-            yield np.unique(windows[first:end - width + 1])
-        elif end > first:
-            yield hashes.of(np.array([first]), np.array([end]))
-        else:
-            yield windows[:0]
-
-
-def set_id(shingles: np.ndarray) -> int:
-    return int(mixed(np.array([np.add.reduce(mixed(shingles)) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
 @dataclass(frozen=True)
@@ -104,40 +83,6 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _described(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, text_hash, n_shingles and set of each row; equal sets have equal numbers."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, block in text_blocks(batches):
-            shingles = list(shingle_sets(block, width))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in shingles], pa.int64()),
-                 pa.array([set_id(s) if len(s) else None for s in shingles], pa.int64())],
-                names=["doc_id", "text_hash", "n_shingles", "set"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        describe, f"doc_id {kind}, text_hash long, n_shingles long, set long")
-
-
-def _part_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """set and key for each part; a task gives those of each distinct set once, so exact copies add little."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for _, block in text_blocks(batches):
-            sets, keys = [], [np.empty(0, np.int64)]
-            for shingles in shingle_sets(block, width):
-                if len(shingles) and (number := set_id(shingles)) not in seen:
-                    seen.add(number)
-                    sets.append(number)
-                    keys.append(part_keys(shingles, percent).view(np.int64))
-            repeated = np.repeat(np.array(sets, np.int64), [len(k) for k in keys[1:]])
-            yield pa.RecordBatch.from_pydict({"set": pa.array(repeated), "key": pa.array(np.concatenate(keys))})
-
-    return docs.select("text").mapInArrow(describe, "set long, key long")
-
-
 def _candidates(keys: DataFrame, percent: int) -> DataFrame:
     """Edges (u, v) that connect all sets with a rare part in common.
 
@@ -154,42 +99,13 @@ def _candidates(keys: DataFrame, percent: int) -> DataFrame:
     return rare.select(F.col("set").alias("u"), F.min("set").over(same).alias("v")).filter("u > v").distinct()
 
 
-def _tiles(members: DataFrame, percent: int) -> DataFrame:
-    """The tiles that each member of a cluster belongs to: set, doc_id, text_hash, tile and side.
-
-    Similar sets lie in one size band or in two neighbours. Members of a band are dealt into chunks of bounded
-    size, and each pair of chunks that can hold similar sets is a tile.
-    """
-    growth = F.lit(math.log(100 / percent))
-    members = members.withColumn("band", F.floor(F.log("n_shingles") / growth + 1e-9))
-    sizes = stored(members.groupBy("cluster", "band").agg(
-        F.ceil(F.sum("n_shingles") * 8 / TILE_BYTES).alias("chunks")))
-    above = sizes.select("cluster", (F.col("band") - 1).alias("band"), F.col("chunks").alias("above"))
-    below = sizes.select("cluster", (F.col("band") + 1).alias("band"), F.col("chunks").alias("below"))
-    sizes = sizes.join(above, ["cluster", "band"], "left").join(below, ["cluster", "band"], "left")
-    dealt = members.join(sizes, ["cluster", "band"]).withColumn("chunk", F.pmod("set", "chunks"))
-
-    def tiles(others: Column, make) -> Column:
-        return F.when(others > 0, F.transform(F.sequence(F.lit(0).cast("long"), others - 1), make)).otherwise(F.array())
-
-    def tile(band: Column, first: Column, second: Column, step: int, side: int) -> Column:
-        return F.struct(F.xxhash64("cluster", band, first, second, F.lit(step)).alias("tile"), F.lit(side).alias("side"))
-
-    band, chunk = F.col("band"), F.col("chunk")
-    own = tiles(F.col("chunks"), lambda c: tile(band, F.least(c, chunk), F.greatest(c, chunk), 0, 0))
-    up = tiles(F.coalesce("above", F.lit(0)), lambda c: tile(band, chunk, c, 1, 0))
-    down = tiles(F.coalesce("below", F.lit(0)), lambda c: tile(band - 1, c, chunk, 1, 1))
-    names = ["set", "doc_id", "text_hash"]
-    return dealt.select(*names, F.explode(F.concat(own, up, down)).alias("t")).select(*names, "t.*")
-
-
 def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links between sets of a tile that connect the same sets as all links do.
 
     Sets already connected are not compared again. With two sides, only pairs across them are.
     """
     sizes = np.array([len(s) for s in sets])
-    bits = 1 << max(6, int(2 * sizes.max()).bit_length())
+    bits = 1 << max(6, int(2 * sizes.mean()).bit_length())
     bitmaps = np.zeros((len(sets), bits // 64), np.uint64)
     for i, shingles in enumerate(sets):
         at = shingles & np.uint64(bits - 1)
@@ -197,6 +113,8 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Ite
     label = np.arange(len(sets))
     two = side.any() and not side.all()
     for i in range(len(sets) - 1):
+        if i % 64 == 0 and (label == label[0]).all():
+            return
         others = np.flatnonzero((label[i + 1:] != label[i]) & ((side[i + 1:] != side[i]) | (not two))) + i + 1
         needed = -(-percent * (sizes[i] + sizes[others]) // (100 + percent))
         others = others[np.minimum(sizes[i], sizes[others]) >= needed]
@@ -212,71 +130,9 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Ite
                     yield i, j
 
 
-def _links(tiled: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (u, v) between the sets of each tile."""
-    wanted = stored(tiled.groupBy("doc_id", "text_hash").agg(
-        F.first("set").alias("set"), F.collect_list(F.struct("tile", "side")).alias("tiles")))
-    if (wanted.agg(F.sum(F.size("tiles"))).first()[0] or 0) <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, block in text_blocks(batches):
-            shingles = list(shingle_sets(block, width))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("set"), part.column("tiles"), pa.array([s.view(np.int64) for s in shingles], pa.list_(pa.int64())),
-                 pa.array([set_id(s) for s in shingles], pa.int64())], names=["set", "tiles", "shingles", "found"])
-
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
-    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
-    texts = texts.select("text", "set", "tiles")
-    sets = texts.mapInArrow(rebuild, "set long, tiles array<struct<tile: long, side: int>>, shingles array<long>, found long")
-    spread = sets.filter("set = found").select("set", "shingles", F.explode("tiles").alias("t")).select("t.*", "set", "shingles")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, "tile"):
-            ids, first = np.unique(group.column("set").to_numpy(), return_index=True)
-            if len(ids) > 1:
-                column = group.column("shingles").combine_chunks()
-                sets = [column[i].values.to_numpy().view(np.uint64) for i in first.tolist()]
-                pairs = list(similar_pairs(sets, group.column("side").to_numpy()[first], percent))
-                if pairs:
-                    u, v = np.array(pairs).T
-                    yield pa.RecordBatch.from_pydict({"u": pa.array(ids[u]), "v": pa.array(ids[v])})
-
-    return spread.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "u long, v long")
-
-
-def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows with equal keys, one table for each key, from batches sorted by it."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column(key).to_numpy()
-        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        if waiting and waiting[-1].column(key)[-1].as_py() != keys[0]:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-        for start, end in zip(edges[:-2], edges[1:-1], strict=True):
-            yield pa.Table.from_batches([*waiting, batch.slice(start, end - start)])
-            waiting = []
-        waiting.append(batch.slice(edges[-2]))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, text_hash, n_shingles and root of each row; linked rows have one root, those without shingles none."""
-    described = stored(_described(docs, width))
-    sets = described.filter("set is not null")
-    clusters = connected_components(_candidates(_part_keys(docs, width, percent), percent))
-    ids = sets.groupBy("set").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("n_shingles"))
-    ids = ids.select("set", "first.doc_id", "first.text_hash", "n_shingles")
-    members = stored(clusters.withColumnsRenamed({"node": "set", "root": "cluster"}).join(ids, "set"))
-    groups = connected_components(_links(_tiles(members, percent), docs, width, percent))
-    rooted = described.join(groups.withColumnRenamed("node", "set"), "set", "left")
-    return rooted.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set").alias("root"))
+    keys = set_keys(docs, width, partial(part_keys, percent=percent))
+    return grouped(docs, _candidates(keys, percent), width, percent, partial(similar_pairs, percent=percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -287,10 +143,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     have no shingles and are linked to nothing. Repeated rows are linked like any equal texts. Rows without a
     doc_id are grouped, but never give a component its id; a component of such rows alone has none.
     """
-    rooted = _grouped(docs, width, percent)
-    smallest = stored(rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    return rooted.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return document_components(_grouped(docs, width, percent))
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

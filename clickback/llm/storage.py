@@ -32,7 +32,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """Stored rows, to be sent to every executor if they are few; otherwise the join shuffles."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def stored_for_join(df: DataFrame) -> DataFrame:
-    """The stored rows, to be sent to every executor if they are few; otherwise the join shuffles."""
-    df = stored(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    return sent_if_few(stored(df))

@@ -22,7 +22,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power(base: np.uint64, name: str, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)
@@ -65,9 +65,8 @@ class TextBlock:
         self.bounds = bounds - bounds[0]
         self.rows = len(texts)
 
-    @cached_property
-    def _word_edges(self) -> tuple[np.ndarray, np.ndarray]:
-        inside = ~_is_space[self.data]
+    def spans(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First byte and end of each maximal stretch of the marked bytes within a row."""
         starts, ends = inside.copy(), inside.copy()
         starts[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
@@ -77,6 +76,10 @@ class TextBlock:
         ends[edges - 1] = inside[edges - 1]
         return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
+    @cached_property
+    def _word_edges(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.spans(~_is_space[self.data])
+
     @property
     def word_start(self) -> np.ndarray:
         """First byte of each maximal run without ASCII white space."""
@@ -100,10 +103,16 @@ class TextBlock:
 
     def word_symbols(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash for each word; `lower` treats A-Z as a-z."""
-        data = self.data
-        if lower:
-            data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-        return RangeHashes(_byte_codes[data]).of(self.word_start, self.word_end)
+        return self.hashes_of(self.word_start, self.word_end, self.lower_data if lower else self.data)
+
+    @cached_property
+    def lower_data(self) -> np.ndarray:
+        """The bytes with A-Z as a-z."""
+        return np.where((self.data >= 65) & (self.data <= 90), self.data + np.uint8(32), self.data)
+
+    @staticmethod
+    def hashes_of(start: np.ndarray, end: np.ndarray, data: np.ndarray) -> np.ndarray:
+        return RangeHashes(_byte_codes[data]).of(start, end)
 
     def per_row(self, flags: np.ndarray) -> np.ndarray:
         """Sum of a per-byte array over each row."""
