@@ -23,9 +23,9 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from clickback.config import CONVERSION, GOOGLE, RETRACTION, SyncConfig
 from clickback.operators.attribution import resolve_actions
@@ -39,10 +39,12 @@ from clickback.plans.ledger_reports import run_tallies
 from clickback.plans.monitoring import outcome_summary
 from clickback.schemas import LEDGER, OUTBOX, OUTBOX_COLUMNS, RESPONSES
 from clickback.session import checkpoint_root
-from clickback.sources.ledger import append_ledger, ensure_ledger, path_exists, read_ledger
+from clickback.sources.ledger import append_ledger, ensure_ledger, path_exists, read_ledger, unrecorded
 from clickback.sources.tables import Sources, conform
 
 
+BATCH_KEY = ["platform", "kind", "batch_id"]
+REQUESTS = StructType([StructField(name, StringType()) for name in [*BATCH_KEY, "request"]])
 HELD_BACK_COLUMNS = ["event_type", "event_id", "platform", "action_name", "resource_name"]
 
 
@@ -54,6 +56,14 @@ class Store:
     outbox: str
     responses: str
 
+    @property
+    def requests(self) -> str:
+        return f"{self.outbox}_requests"
+
+    @property
+    def journal(self) -> str:
+        return f"{self.outbox}_journal"
+
     @classmethod
     def under(cls, root: str) -> "Store":
         root = root.rstrip("/")
@@ -70,16 +80,17 @@ def _write_run(df: DataFrame, location: str, tag: str) -> None:
      .partitionBy("run_id").parquet(location))
 
 
-def _read_run(spark: SparkSession, location: str, schema, name: str, tag: str | None = None) -> DataFrame:
+def _read_run(spark: SparkSession, location: str, schema, name: str, tag: str | Column | None = None) -> DataFrame:
     if not path_exists(spark, location):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(StructType([*schema.fields, StructField("run_id", StringType())])).parquet(location)
     if tag is not None:
-        df = df.where(F.col("run_id") == tag)
+        df = df.where(F.col("run_id") == tag if isinstance(tag, str) else tag)
     return conform(df, schema, name)
 
 
-def read_outbox(spark: SparkSession, store: Store, tag: str | None = None) -> DataFrame:
+def read_outbox(spark: SparkSession, store: Store, tag: str | Column | None = None) -> DataFrame:
+    """The outbox of one run step, or of those that a condition on ``run_id`` names."""
     return _read_run(spark, store.outbox, OUTBOX, "delivery_outbox", tag)
 
 
@@ -88,26 +99,29 @@ def read_responses(spark: SparkSession, store: Store, tag: str | None = None) ->
 
 
 def outbox_rows(src: Sources, cfg: SyncConfig, tag: str, kinds=(CONVERSION, RETRACTION),
-                ledger: DataFrame | None = None, hold_retractions: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The outbox rows of one run step and the rows held back as unresolved.
+                ledger: DataFrame | None = None, hold_retractions: bool = False,
+                queued: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The outbox rows of one run step and the rows held back as unresolved; both without those ``queued`` before.
 
     Conversions need a resolved action (name, and for Google a resource id);
     retractions carry the original's action name. With ``hold_retractions`` those
     whose action Google no longer lists are held back too, as it would reject them.
     """
-    queued = queued_rows(src, cfg, ledger, tuple(kinds))
+    pending = queued_rows(src, cfg, ledger, tuple(kinds))
+    if queued is not None:
+        pending = pending.join(queued, ["event_type", "event_id", "platform"], "left_anti")
     if not src.has("conversion_action_names"):
         raise ValueError("conversion_action_names is missing: it holds the action and goal names of the ad accounts")
     cols = ["platform", "kind", "event_type", "event_id", "user_id", "click_id", "conversion_time",
             "conversion_value", "conversion_action", "original_event_id"]
     parts, held_back = [], []
     if CONVERSION in kinds:
-        resolved = resolve_actions(queued.where(F.col("kind") == CONVERSION), src.action_names, src.action_catalog)
+        resolved = resolve_actions(pending.where(F.col("kind") == CONVERSION), src.action_names, src.action_catalog)
         held_back.append(resolved.where(~F.col("resolved")).select(*HELD_BACK_COLUMNS))
         parts.append(resolved.where(F.col("resolved")).withColumn("conversion_action", F.col("action_name"))
                      .select(*cols))
     if RETRACTION in kinds:
-        refunds = (queued.where(F.col("kind") == RETRACTION)
+        refunds = (pending.where(F.col("kind") == RETRACTION)
                    .withColumn("conversion_action", F.col("original_conversion_action")))
         if hold_retractions:
             refunds = refunds.join(broadcast_if_small(catalog_resources(src.action_catalog)), "conversion_action", "left")
@@ -124,32 +138,54 @@ def outbox_rows(src: Sources, cfg: SyncConfig, tag: str, kinds=(CONVERSION, RETR
 
 def prepare_outbox(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str,
                    kinds=(CONVERSION, RETRACTION), ledger: DataFrame | None = None,
-                   hold_retractions: bool = False) -> tuple[DataFrame, DataFrame]:
+                   hold_retractions: bool = False, queued: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the outbox of one run step, unless it is stored; returns it (read back) and the held-back rows."""
-    rows, held_back = outbox_rows(src, cfg, tag, kinds, ledger, hold_retractions)
+    rows, held_back = outbox_rows(src, cfg, tag, kinds, ledger, hold_retractions, queued)
     if read_outbox(spark, store, tag).isEmpty():
         _write_run(rows, store.outbox, tag)
     return read_outbox(spark, store, tag), held_back
 
 
+def read_requests(spark: SparkSession, store: Store, tag: str) -> DataFrame:
+    """The stored requests of one run step and the wave that each is sent in."""
+    schema = StructType([*REQUESTS.fields, StructField("run_id", StringType()), StructField("wave", IntegerType())])
+    if not path_exists(spark, store.requests):
+        return spark.createDataFrame([], schema).drop("run_id")
+    return spark.read.schema(schema).parquet(store.requests).where(F.col("run_id") == tag).drop("run_id")
+
+
+def store_requests(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str, outbox: DataFrame,
+                   customer_id: str, wave: int) -> None:
+    """Build and store the requests of the outbox batches that have none yet.
+
+    They hold hashed emails and names and plain address parts, so the folder
+    needs the same protection as the user table.
+    """
+    new = outbox.join(read_requests(spark, store, tag).select(*BATCH_KEY), BATCH_KEY, "left_anti")
+    waves = -(-new.select(*BATCH_KEY).distinct().count() // wave)
+    if waves:
+        (request_bodies(new, src.action_catalog, src.dim_users, cfg, customer_id).withColumn("run_id", F.lit(tag))
+         .withColumn("wave", F.pmod(F.xxhash64(*BATCH_KEY), F.lit(waves)).cast("int"))
+         .write.mode("append").partitionBy("run_id", "wave").parquet(store.requests))
+
+
 def deliver_outbox(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str,
                    transport: Transport, outbox: DataFrame | None = None, customer_id: str = "",
                    parallelism: int | None = None, wave: int = 1_000) -> DataFrame:
     """Send the run step's batches that have no stored answer yet; store the answers.
 
-    About ``wave`` batches are sent at a time and their answers stored before the
-    next ones go out, so a stop loses the answers of one wave at most. Returns all
-    stored answers of the step.
+    All requests are built and stored first, cut into waves of about ``wave``
+    batches. The answers of a wave are stored before the next one goes out, so a
+    stop loses the answers of one wave at most, and a resumed step sends the same
+    requests again. Returns all stored answers of the step.
     """
     outbox = read_outbox(spark, store, tag) if outbox is None else outbox
-    key = ["platform", "kind", "batch_id"]
-    answered = read_responses(spark, store, tag).select(*key).distinct()
-    todo = outbox.join(answered, key, "left_anti")
-    waves = -(-todo.select(*key).distinct().count() // wave)
-    for number in range(waves):
-        part = todo.where(F.pmod(F.xxhash64(*key), F.lit(waves)) == number)
-        requests = request_bodies(part, src.action_catalog, src.dim_users, cfg, customer_id)
-        responses = deliver_batches(requests, transport, parallelism)
+    answered = read_responses(spark, store, tag).select(*BATCH_KEY).distinct()
+    todo = outbox.join(answered, BATCH_KEY, "left_anti")
+    store_requests(spark, src, cfg, store, tag, todo, customer_id, wave)
+    requests = read_requests(spark, store, tag).join(answered, BATCH_KEY, "left_anti")
+    for number in sorted(r["wave"] for r in requests.select("wave").distinct().collect()):
+        responses = deliver_batches(requests.where(F.col("wave") == number).drop("wave"), transport, parallelism)
         (responses.withColumn("run_id", F.lit(tag)).withColumn("attempt", F.lit(uuid.uuid4().hex))
          .write.mode("append").partitionBy("run_id", "attempt").parquet(store.responses))
     return read_responses(spark, store, tag)
@@ -157,16 +193,17 @@ def deliver_outbox(spark: SparkSession, src: Sources, cfg: SyncConfig, store: St
 
 def record_outcomes(spark: SparkSession, cfg: SyncConfig, store: Store, tag: str,
                     outbox: DataFrame | None = None, responses: DataFrame | None = None) -> DataFrame:
-    """Reconcile the step's answers into ledger rows and append them once.
+    """Reconcile the step's answers into ledger rows and append those not recorded yet; returns them.
 
-    The rows are materialized before the append (they are derived from
-    tables that a later step changes) and returned.
+    The rows are materialized before the append, as they are derived from
+    tables that a later step changes.
     """
     outbox = read_outbox(spark, store, tag) if outbox is None else outbox
     responses = read_responses(spark, store, tag) if responses is None else responses
     checkpoint_root(spark)
-    rows = outcome_ledger_rows(outbox, responses, cfg).checkpoint()
-    append_ledger(rows, store.ledger, f"{tag}-record")
+    run = f"{tag}-record"
+    rows = unrecorded(outcome_ledger_rows(outbox, responses, cfg), store.ledger, run).checkpoint()
+    append_ledger(rows, store.ledger, run)
     return rows
 
 

@@ -10,9 +10,10 @@ day, adds what is missing and nothing twice.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -37,12 +38,23 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+CLUSTERED_BY = ["event_type", "platform", "status"]
 STORED = StructType(LEDGER.fields + [StructField("sent_date", DateType()), StructField("run_id", StringType())])
 
 
-def read_ledger(spark: SparkSession, location: str) -> DataFrame:
-    """The ledger's declared columns (partition columns dropped); empty when just created."""
-    return conform(spark.read.schema(STORED).parquet(location), LEDGER, "ad_conversion_log")
+def read_ledger(spark: SparkSession, location: str, condition: Column | None = None) -> DataFrame:
+    """The ledger's declared columns; empty when just created.
+
+    A ``condition`` may use the partition columns ``sent_date`` and ``run_id``, so
+    that only the files of those days or runs are read.
+    """
+    rows = spark.read.schema(STORED).parquet(location)
+    return conform(rows if condition is None else rows.where(condition), LEDGER, "ad_conversion_log")
+
+
+def sent_since(time: datetime) -> Column:
+    """Condition for ``read_ledger``: rows sent at ``time`` or later, from the files of those days."""
+    return (F.col("sent_date") >= F.lit(time.astimezone(timezone.utc).date())) & (F.col("sent_at") >= F.lit(time))
 
 
 def _empty_ledger(spark: SparkSession) -> DataFrame:
@@ -61,14 +73,19 @@ def ensure_ledger(spark: SparkSession, location: str) -> dict:
         _empty_ledger(spark).write.mode("append").partitionBy("sent_date", "run_id").parquet(location)
     try:
         row_count = read_ledger(spark, location).count()
-        # an empty ledger has no files to tell its columns
-        stored = {f.name: f.dataType for f in (spark.read.parquet(location).schema if row_count else LEDGER)}
+        # a ledger just created has no files to tell its columns
+        stored = {f.name: f.dataType for f in (spark.read.parquet(location).schema if row_count or _has_files(spark, location) else LEDGER)}
         available = all(stored.get(f.name) == f.dataType for f in LEDGER) and _accepts_files(spark, location)
     except Exception:
         row_count, available = 0, False
     return {"existed": existed, "available": available, "row_count": row_count}
 
 
+def _has_files(spark: SparkSession, location: str) -> bool:
+    return bool(spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+                .load(location).select("path").limit(1).count())
+
+
 def _accepts_files(spark: SparkSession, location: str) -> bool:
     """Whether a file can be added; the empty one made to find out is removed again."""
     fs, path = _fs_path(spark, location)
@@ -95,24 +112,28 @@ def check_required(rows: DataFrame) -> int:
     return stats["n"]
 
 
+def unrecorded(rows: DataFrame, location: str, run_id: str) -> DataFrame:
+    """The ``rows`` that run ``run_id`` has not recorded yet; a run records an event once per platform."""
+    key = ["event_id", "event_type", "platform"]
+    if path_exists(rows.sparkSession, location):
+        rows = rows.join(read_ledger(rows.sparkSession, location, F.col("run_id") == run_id).select(*key), key, "left_anti")
+    return rows.select(*LEDGER_COLUMNS)
+
+
 def append_ledger(rows: DataFrame, location: str, run_id: str) -> int:
     """Append the ``rows`` that run ``run_id`` has not recorded yet; returns their number.
 
-    A run records an event once per platform. ``rows`` should be materialized by
-    the caller (they are read twice: the constraint check and the write). An
-    empty input writes nothing. Files are cut by size, so one day's rows are
-    written by several tasks.
+    ``rows`` should be materialized by the caller (they are read twice: the
+    constraint check and the write). An empty input writes nothing. Files are cut
+    by size, so one day's rows are written by several tasks, each sorted by event
+    type, platform and status, so that readers skip what they don't ask for.
     """
-    out = rows.select(*LEDGER_COLUMNS)
-    if path_exists(rows.sparkSession, location):
-        stored = rows.sparkSession.read.schema(STORED).parquet(location).where(F.col("run_id") == run_id)
-        out = out.join(stored.select("event_id", "event_type", "platform"), ["event_id", "event_type", "platform"], "left_anti")
-        out = out.select(*LEDGER_COLUMNS)
+    out = unrecorded(rows, location, run_id)
     n = check_required(out)
     if n == 0:
         return 0
     (out.withColumn("sent_date", utc_date("sent_at")).withColumn("run_id", F.lit(run_id))
-     .hint("rebalance")
+     .hint("rebalance").sortWithinPartitions("sent_date", *CLUSTERED_BY)
      .write.mode("append")
      .partitionBy("sent_date", "run_id").parquet(location))
     return n

@@ -13,7 +13,8 @@ from helpers import duck_rows, normalized
 
 SQL_DIR = Path(plans_pkg.__file__).parent / "sql"
 MODULES = [selections, delivery, monitoring, history, ledger_reports, maintenance]
-JOBS = {p.stem: getattr(m, p.stem) for p in sorted(SQL_DIR.glob("*.sql")) for m in MODULES if hasattr(m, p.stem)}
+DEFINED = {name: job for m in MODULES for name, job in vars(m).items() if getattr(job, "__module__", None) == m.__name__}
+JOBS = {p.stem: DEFINED[p.stem] for p in sorted(SQL_DIR.glob("*.sql")) if p.stem in DEFINED}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
