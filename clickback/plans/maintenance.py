@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from clickback.config import FAILED, REFUND, RETRACTED, SENT, SyncConfig
 from clickback.functions.times import utc_date
@@ -17,7 +18,7 @@ from clickback.plans.common import open_run
 from clickback.plans.delivery import queued_rows
 from clickback.schemas import LEDGER, LEDGER_COLUMNS
 from clickback.session import checkpoint_root, new_work_dir
-from clickback.sources.ledger import append_ledger, ensure_ledger, read_ledger
+from clickback.sources.ledger import CLUSTERED_BY, append_ledger, ensure_ledger, read_ledger
 from clickback.sources.tables import Sources
 
 
@@ -67,6 +68,30 @@ def compact_delivery_ledger(spark: SparkSession, source_dir: str, config: SyncCo
     return compact_ledger(spark, src, cfg, f"{place}/ad_conversion_log", f"{place}/archive")
 
 
+def write_by_day(ledger: DataFrame, location: str) -> DataFrame:
+    """Write a ledger to a new place, one folder per UTC send day; returns it read back, with ``sent_date``.
+
+    The rows of a day lie in order of event type, platform and status, in as few
+    files as their size asks for; a large day is shared by several tasks. Rows
+    without a send time have a folder of their own. The old ledger stays as it is.
+    """
+    order = ["sent_date", *CLUSTERED_BY, "event_id"]
+    rows = ledger.select(*LEDGER_COLUMNS).withColumn("sent_date", utc_date("sent_at"))
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("sent_date").parquet(location)
+    return read_by_day(ledger.sparkSession, location)
+
+
+def read_by_day(spark: SparkSession, location: str) -> DataFrame:
+    """A ledger written by ``write_by_day``; a filter on ``sent_date`` reads the files of those days alone."""
+    return spark.read.schema(StructType([*LEDGER.fields, StructField("sent_date", DateType())])).parquet(location)
+
+
+def cluster_ledger_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole ledger, rewritten by send day."""
+    src, _ = open_run(spark, source_dir, clock=False)
+    return write_by_day(src.ledger, f"{new_work_dir(spark, 'by-day')}/ad_conversion_log")
+
+
 def replay_runs(spark: SparkSession, src: Sources, cfg: SyncConfig, run_times: Iterable[datetime], location: str,
                 accepted: Column) -> DataFrame:
     """Replay daily runs into the ledger at `location`; returns the ledger.

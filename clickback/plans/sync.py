@@ -45,6 +45,7 @@ from clickback.sources.tables import Sources, conform
 
 BATCH_KEY = ["platform", "kind", "batch_id"]
 REQUESTS = StructType([StructField(name, StringType()) for name in [*BATCH_KEY, "request"]])
+JOURNAL = "tag string, state string"
 HELD_BACK_COLUMNS = ["event_type", "event_id", "platform", "action_name", "resource_name"]
 
 
@@ -207,12 +208,55 @@ def record_outcomes(spark: SparkSession, cfg: SyncConfig, store: Store, tag: str
     return rows
 
 
+def note_steps(spark: SparkSession, store: Store, tags: list[str], state: str) -> None:
+    """Note in the store's journal that run steps are 'open' or 'finished'."""
+    (spark.createDataFrame([(tag, state) for tag in tags], JOURNAL).coalesce(1).write.mode("append").parquet(store.journal))
+
+
+def stopped_steps(spark: SparkSession, store: Store) -> list[str]:
+    """Tags of the run steps that were begun and not finished; a few at most."""
+    if not path_exists(spark, store.journal):
+        return []
+    steps = spark.read.schema(JOURNAL).parquet(store.journal)
+    left = steps.where("state = 'open'").join(steps.where("state = 'finished'"), "tag", "left_anti")
+    return sorted(r["tag"] for r in left.select("tag").distinct().collect())
+
+
+def finish_step(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str, transport: Transport,
+                customer_id: str = "") -> tuple[DataFrame, DataFrame]:
+    """Close a run step that stopped; returns the ledger rows recorded now and the rows held back.
+
+    Stored answers are recorded and stored requests without an answer sent again
+    unchanged. Batches without a stored request are cut anew, as a step of their
+    own, without the rows whose action Google no longer lists.
+    """
+    rest = f"{tag}-rest"
+    requested = read_requests(spark, store, tag).select(*BATCH_KEY)
+    known = requested.unionByName(read_responses(spark, store, tag).select(*BATCH_KEY)).distinct()
+    outbox = read_outbox(spark, store, tag)
+    unsent = outbox.join(known, BATCH_KEY, "left_anti").join(
+        broadcast_if_small(catalog_resources(src.action_catalog)), "conversion_action", "left")
+    sendable = (F.col("platform") != GOOGLE) | F.col("resource_name").isNotNull()
+    if read_outbox(spark, store, rest).isEmpty():
+        batched = assign_batches(unsent.where(sendable).drop("batch_id", "batch_index", "resource_name"), cfg)
+        _write_run(batched.withColumn("batch_id", batch_id(rest)).select(*OUTBOX_COLUMNS), store.outbox, rest)
+    held_back = unsent.where(~sendable).withColumn("action_name", F.col("conversion_action")).select(*HELD_BACK_COLUMNS).checkpoint()
+    begun = outbox.join(known, BATCH_KEY, "left_semi")
+    deliver_outbox(spark, src, cfg, store, tag, transport, begun, customer_id)
+    recorded = record_outcomes(spark, cfg, store, tag, begun)
+    deliver_outbox(spark, src, cfg, store, rest, transport, customer_id=customer_id)
+    recorded = recorded.unionByName(record_outcomes(spark, cfg, store, rest))
+    note_steps(spark, store, [tag], "finished")
+    return recorded, held_back
+
+
 @dataclass
 class RunResult:
     appended: DataFrame
     held_back: DataFrame
     summary: DataFrame
     steps: DataFrame | None = None
+    finished: DataFrame | None = None
 
 
 def summarize(spark: SparkSession, appended: DataFrame) -> DataFrame:
@@ -224,6 +268,10 @@ def sync_run(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, t
              customer_id: str = "") -> RunResult:
     """One daily run: conversions, then refund retractions against the updated ledger.
 
+    Steps of earlier runs that stopped are finished first, so that nothing they
+    delivered is sent again; ``finished`` holds the ledger rows that this adds.
+    Don't start a run while another one works on the same store.
+
     With ``cfg.dry_run`` nothing is written or sent: the summary holds the
     pending counts per family and platform and nothing is appended.
     """
@@ -236,22 +284,28 @@ def sync_run(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, t
         return RunResult(empty, spark.createDataFrame([], "event_type string, event_id string, platform string"),
                          counts)
     ensure_ledger(spark, store.ledger)
+    checkpoint_root(spark)
+    finished = spark.createDataFrame([], LEDGER)
+    for stopped in stopped_steps(spark, store):
+        finished = finished.unionByName(finish_step(spark, src, cfg, store, stopped, transport, customer_id)[0])
     ledger = read_ledger(spark, store.ledger)
     attempt = uuid.uuid4().hex[:12]
     step = run_tag(cfg, CONVERSION, attempt)
-    checkpoint_root(spark)
+    note_steps(spark, store, [step], "open")
     _, unresolved = prepare_outbox(spark, src, cfg, store, step, (CONVERSION,), ledger)
     held_back = unresolved.checkpoint()
     deliver_outbox(spark, src, cfg, store, step, transport, customer_id=customer_id)
     conversions = record_outcomes(spark, cfg, store, step)
     ledger = read_ledger(spark, store.ledger)
-    step = run_tag(cfg, RETRACTION, attempt)
+    done, step = step, run_tag(cfg, RETRACTION, attempt)
+    note_steps(spark, store, [step], "open")
     _, unresolved = prepare_outbox(spark, src, cfg, store, step, (RETRACTION,), ledger, hold_retractions=True)
     held_back = held_back.unionByName(unresolved.checkpoint())
     deliver_outbox(spark, src, cfg, store, step, transport, customer_id=customer_id)
     retractions = record_outcomes(spark, cfg, store, step)
+    note_steps(spark, store, [done, step], "finished")
     appended = conversions.unionByName(retractions)
-    return RunResult(appended, held_back, summarize(spark, appended), run_tallies(appended, held_back))
+    return RunResult(appended, held_back, summarize(spark, appended), run_tallies(appended, held_back), finished)
 
 
 def resume_sync(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str,

@@ -60,3 +60,38 @@ def test_state_upsert_equals_full_snapshot_and_is_idempotent(spark, scratch):
 def test_table_without_the_declared_columns_is_not_available(spark, scratch):
     spark.createDataFrame([("a", "sent")], "event_id string, status string").write.parquet(f"{scratch}/ledger")
     assert not store.ensure_ledger(spark, f"{scratch}/ledger")["available"]
+
+
+def test_empty_table_with_other_columns_is_not_available(spark, scratch):
+    spark.createDataFrame([], "event_id string, status string").write.parquet(f"{scratch}/ledger")
+    assert not store.ensure_ledger(spark, f"{scratch}/ledger")["available"]
+
+
+def test_recent_rows_are_read_from_their_days_alone(spark, scratch):
+    from clickback.plans.maintenance import write_by_day
+
+    rows = spark.createDataFrame([row("a"), row("b", sent_at=T.replace(day=1)), row("b", sent_at=T.replace(day=1)), row("c", sent_at=None)], LEDGER)
+    store.append_ledger(rows, f"{scratch}/ledger", "r1")
+    recent = store.read_ledger(spark, f"{scratch}/ledger", store.sent_since(T.replace(hour=0)))
+    clustered = write_by_day(rows, f"{scratch}/by-day")
+    assert sorted(map(str, clustered.drop("sent_date").collect())) == sorted(map(str, rows.collect()))
+    for found in (recent, clustered.where("sent_date = date'2025-12-31'")):
+        assert [r["event_id"] for r in found.collect()] == ["a"]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "sent_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_merged_refund_targets_equal_those_of_the_whole_ledger(spark, scratch):
+    from clickback.operators.refunds import latest_sent_originals
+    from clickback.plans.refund_targets import merge_targets, read_targets
+
+    def sent(event, hour, day):
+        made = T.replace(day=day)
+        return (event, "trial_start", "google_ads", "c", T.replace(hour=hour), 0.0, "a", "USD", "sent", None, None, None, "u", made, made)
+
+    days = [[sent("first", 5, 28)], [sent("earlier", 4, 29)], [sent("later", 6, 30), row("other", "failed")]]
+    changed = [[r["old_event_id"] for r in merge_targets(spark, f"{scratch}/t", spark.createDataFrame(rows, LEDGER), str(n)).collect()]
+               for n, rows in enumerate([*days, days[2]])]
+    assert changed == [[None], [], ["first"], []]
+    whole = latest_sent_originals(spark.createDataFrame(sum(days, []), LEDGER))
+    assert read_targets(spark, f"{scratch}/t").collect() == whole.collect()

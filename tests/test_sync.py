@@ -6,6 +6,7 @@ import json
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickback.config import SyncConfig
@@ -175,3 +176,62 @@ def test_late_payment_is_classified_once(spark, scratch):
         write_tables(spark, f"{scratch}/in{number}", {"payments": rows})
         classify_payment_stream(spark, f"{scratch}/in*/payments.parquet", f"{scratch}/out", f"{scratch}/progress").awaitTermination()
     assert sorted(r["event_id"] for r in read_epochs(spark, f"{scratch}/out", ["event_id"]).collect()) == ["a", "b", "late"]
+
+
+@pytest.mark.parametrize("trial_first", [True, False])
+def test_order_of_arrival_does_not_change_what_a_stream_sends(spark, scratch, trial_first):
+    """A trial and a payment share an id and land in turns, with a restart between them and a repeated copy at the end."""
+    from clickback.streaming.jobs import incremental_sync
+
+    src = load_sources(spark, _warehouse(spark, f"{scratch}/wh"))
+    store, cfg = sync.Store.under(f"{scratch}/store"), SyncConfig(as_of=AS_OF)
+    trial = {"trials": [("same", "u1", T, LOAD)]}
+    payment = {"payments": [("same", "u1", T, 9.0, "order", "order", "completed", None, "10", LOAD)]}
+    for number, tables in enumerate([trial, payment, trial] if trial_first else [payment, trial, payment]):
+        write_tables(spark, f"{scratch}/in{number}", tables)
+        incremental_sync(spark, src, cfg, store, f"{scratch}/in*/trials.parquet", f"{scratch}/in*/payments.parquet",
+                         f"{scratch}/progress", accepting_transport()).awaitTermination()
+    sent = [(r["event_type"], r["platform"]) for r in ledger_store.read_ledger(spark, store.ledger).collect()]
+    assert sorted(sent) == [(kind, platform) for kind in ("chat_purchase", "trial_start") for platform in ("google_ads", "microsoft_ads")]
+
+
+def test_payment_stream_starts_without_conversions(spark, scratch):
+    from clickback.streaming.jobs import classify_payment_stream, read_epochs
+
+    for number, kind in enumerate(["chargeback", "order"]):
+        rows = [(f"p{number}", "u1", T, 9.0, kind, "order", "completed", None, "10", LOAD)]
+        write_tables(spark, f"{scratch}/in{number}", {"payments": rows})
+        classify_payment_stream(spark, f"{scratch}/in*/payments.parquet", f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    assert [r["event_id"] for r in read_epochs(spark, f"{scratch}/out", ["event_id"]).collect()] == ["p1"]
+
+
+def test_requests_are_built_once_for_all_waves_and_resent_unchanged(spark, scratch, monkeypatch):
+    src = load_sources(spark, _warehouse(spark, f"{scratch}/wh"))
+    store, cfg = sync.Store.under(f"{scratch}/store"), SyncConfig(as_of=AS_OF, google_batch_size=1, microsoft_batch_size=1)
+    built = []
+    build = sync.request_bodies
+    monkeypatch.setattr(sync, "request_bodies", lambda *args: built.append(1) or build(*args))
+    sync.prepare_outbox(spark, src, cfg, store, "one", ("conversion",), src.ledger)
+    sync.deliver_outbox(spark, src, cfg, store, "one", accepting_transport(), wave=2)
+    requests = sync.read_requests(spark, store, "one")
+    assert len(built) == 1 and requests.count() == 5 and requests.select("wave").distinct().count() > 1
+    sync.deliver_outbox(spark, src, cfg, store, "one", rejecting_transport("t1"), wave=2)
+    assert len(built) == 1 and sync.read_responses(spark, store, "one").count() == 5
+
+
+def test_next_run_finishes_a_stopped_one_first(spark, scratch):
+    src = load_sources(spark, _warehouse(spark, f"{scratch}/wh"))
+    store, cfg = sync.Store.under(f"{scratch}/store"), SyncConfig(as_of=AS_OF)
+
+    def stop(*_):
+        raise AssertionError("an answered batch was sent again")
+
+    sync.ensure_ledger(spark, store.ledger)
+    sync.note_steps(spark, store, ["stopped"], "open")
+    sync.prepare_outbox(spark, src, cfg, store, "stopped", ("conversion",), src.ledger)
+    sync.deliver_outbox(spark, src, cfg, store, "stopped", accepting_transport())
+    recorded, _ = sync.finish_step(spark, src, cfg, store, "stopped", stop)
+    assert recorded.where("status = 'sent'").count() == 5 and sync.stopped_steps(spark, store) == []
+    result = sync.sync_run(spark, src, cfg, store, accepting_transport())
+    assert {r["status"] for r in result.appended.collect()} == {"retracted"} and result.finished.count() == 0
+    assert sync.stopped_steps(spark, store) == []
