@@ -104,10 +104,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, keys: list[str]) -> Data
     return found.select(*keys, "item_id", "matched_words", "item_words", "doc_word")
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark passage is found; same columns, whole rows, repeated rows included."""
-    keyed = docs.withColumns({"_id": F.col("doc_id"), "_digest": F.xxhash64("text")})
-    found = contaminated(keyed.select("_id", "_digest", "text"), benchmark, ["_id", "_digest"]).select(
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = SPAN) -> DataFrame:
+    """The documents in which no benchmark passage is found; same columns, whole rows, repeated rows included.
+
+    Passages of fewer than `least_words` words are phrases that any text may hold, and drop nothing.
+    """
+    long = benchmark.filter(F.size(word_hashes(F.col("text"))) >= least_words)
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_digest"), "text")
+    found = contaminated(keyed.select("_id", "_digest", "text"), long, ["_id", "_digest"]).select(
         F.col("_id").alias("_found_id"), F.col("_digest").alias("_found_digest")).distinct()
     same = keyed["_id"].eqNullSafe(F.col("_found_id")) & (keyed["_digest"] == F.col("_found_digest"))
-    return keyed.join(found, same, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    return keyed.join(found, same, "left_anti").select("row.*")

@@ -40,7 +40,8 @@ class PieceTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) or r"(?!)")
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.ids: dict[str, bytes] = {}
 
@@ -79,7 +80,8 @@ class PieceTokenizer:
             yield part, "." + "".join(part) + "\n.", 4
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [_between_words.split(text) if text[:1].isspace() or text[-1:].isspace() or _two_spaces.search(text)
+        # the tokenizer finds its special tokens before it splits words, so such texts are tokenized whole
+        split = [[text] if self.special.search(text) else _between_words.split(text) if text[:1].isspace() or text[-1:].isspace() or _two_spaces.search(text)
                  else text.replace("\n", " \n").split(" ") for text in texts]
         if len(self.ids) > CACHED_PIECES:
             self.ids.clear()

@@ -17,10 +17,12 @@ from clickback.llm.storage import shared_folder
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject bad documents and drop the bad lines of the others; null and empty texts are rejected."""
+    names = ["text" if name == "text" else f"column_{i}" for i, name in enumerate(docs.columns)]
+    clean = line_quality.clean_documents(docs.toDF(*names)).filter("kept")
     changed = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.char_length("clean_text").cast(docs.schema["n_chars"].dataType)
-    return line_quality.clean_documents(docs).filter("kept").withColumns(changed).select(*docs.columns)
+    return clean.select(*(changed.get(name, F.col(held)).alias(name) for held, name in zip(names, docs.columns, strict=True)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
