@@ -60,6 +60,7 @@ class SyncConfig:
     error_message_limit: int = 2000
     response_excerpt: int = 200
     hot_key_rows: int = 1_000_000
+    platforms: tuple[str, ...] = PLATFORMS
 
     def __post_init__(self) -> None:
         if self.routing not in ("per_platform", "legacy"):

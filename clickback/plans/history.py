@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from clickback.config import FAILED, GOOGLE, MICROSOFT, PLATFORMS, SENT, SyncConfig
 from clickback.functions.times import utc_date, utc_wall_clock
 from clickback.operators.attribution import enrich_events, resolve_click_ids, route_by_platform
-from clickback.operators.events import family_of, payment_event_type
+from clickback.operators.events import family_of, payment_event_type, refund_events
 from clickback.operators.state import state_of
+from clickback.operators.timelines import running_max
 from clickback.plans.common import labels, open_run, zero_fill
 
 DAY_MICROS = 86_400_000_000
@@ -71,6 +72,40 @@ def trial_to_paid_conversion(spark: SparkSession, source_dir: str, config: SyncC
                                               F.count_if("converted").alias("converted_users"))
 
 
+def trial_value_by_ad_source(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
+    """What trials earn in their first 30 days, by the month they began in and the ad platforms they can be traced to.
+
+    Trials count once the whole time has passed. A payment or refund belongs to its user's latest trial before it.
+    """
+    src, cfg = open_run(spark, source_dir, config)
+    known = src.trials.where(F.col("user_id").isNotNull() & F.col("trial_started_at").isNotNull())
+    trials = known.groupBy("event_id").agg(F.min(F.struct("user_id", "trial_started_at")).alias("t")).select("event_id", "t.*")
+    bought = ((F.col("payment_status") == "completed") & (F.col("amount") > 0)
+              & F.col("payment_type").isin("initial_subscription", "renewal", "order"))
+    amounts = src.payments.where(bought).select("payment_id", "user_id", "payment_at", "amount").unionByName(
+        refund_events(src.payments).select(F.col("event_id").alias("payment_id"), "user_id", F.col("conversion_time").alias("payment_at"),
+                                           F.col("conversion_value").alias("amount")))
+    paid = amounts.where(F.col("user_id").isNotNull() & F.col("payment_at").isNotNull()).groupBy("payment_id").agg(
+        F.min(F.struct("user_id", "payment_at", "amount")).alias("p")).select("p.*")
+    timeline = trials.select("user_id", F.col("trial_started_at").alias("t"), F.lit(0).alias("paid"), "event_id", F.lit(0.0).alias("amount")) \
+        .unionByName(paid.select("user_id", F.col("payment_at").alias("t"), F.lit(1).alias("paid"), F.lit(None).cast("string").alias("event_id"), "amount"))
+    trial = F.when(F.col("paid") == 0, F.struct("t", "event_id"))
+    earned = running_max(timeline, ["user_id"], ["t", "paid"], trial, "trial").where(
+        (F.col("paid") == 1) & (F.unix_micros("t") - F.unix_micros("trial.t") < cfg.lookback_days * DAY_MICROS))
+    value = earned.groupBy("trial.event_id").agg(F.sum("amount").alias("revenue"), F.max(F.col("amount") > 0).alias("paying"))
+    ripe = trials.where(F.col("trial_started_at") < F.lit(cfg.cutoff))
+    traced = enrich_events(ripe, src.dim_users, src.dim_attribution, personal=False, hot_key_rows=cfg.hot_key_rows)
+    google, microsoft = (F.coalesce(F.max(F.coalesce(f"conversion_{click}", f"first_touch_{click}") != ""), F.lit(False))
+                         for click in ("gclid", "msclkid"))
+    source = F.when(google & microsoft, "both").when(google, GOOGLE).when(microsoft, MICROSOFT).otherwise("none")
+    month = F.to_date(F.date_trunc("month", utc_wall_clock(F.min("trial_started_at"))))
+    sourced = traced.groupBy("event_id").agg(month.alias("month"), source.alias("ad_source"))
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0.0))
+    return sourced.join(value, "event_id", "left").groupBy("month", "ad_source").agg(
+        F.count(F.lit(1)).alias("trials"), F.count_if("paying").alias("paying_trials"), revenue.alias("revenue"),
+        (revenue / F.count(F.lit(1))).alias("value_per_trial"))
+
+
 def daily_backlog_history(spark: SparkSession, source_dir: str, config: SyncConfig | None = None,
                           days: int = 31) -> DataFrame:
     """Pending pairs per platform at the start of each of the ``days`` days before the run.

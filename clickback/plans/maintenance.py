@@ -18,7 +18,7 @@ from clickback.plans.common import open_run
 from clickback.plans.delivery import queued_rows
 from clickback.schemas import LEDGER, LEDGER_COLUMNS
 from clickback.session import checkpoint_root, new_work_dir
-from clickback.sources.ledger import CLUSTERED_BY, append_ledger, ensure_ledger, read_ledger
+from clickback.sources.ledger import CLUSTERED_BY, append_ledger, ensure_ledger, read_ledger, write_append
 from clickback.sources.tables import Sources
 
 
@@ -111,6 +111,5 @@ def replay_runs(spark: SparkSession, src: Sources, cfg: SyncConfig, run_times: I
             rows = queued.select(*[
                 (known[f.name] if f.name in known else F.col(f.name) if f.name in queued.columns else F.lit(None))
                 .cast(f.dataType).alias(f.name) for f in LEDGER])
-            (rows.withColumn("sent_date", utc_date("sent_at")).withColumn("run_id", F.lit(f"{time:%Y%m%d}-{kind}"))
-             .write.mode("append").partitionBy("sent_date", "run_id").parquet(location))
+            write_append(rows, location, f"{time:%Y%m%d}-{kind}")
     return read_ledger(spark, location)

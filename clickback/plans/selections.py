@@ -40,7 +40,7 @@ from clickback.operators.exclusion import (
     with_ledger_stats,
 )
 from clickback.operators.refunds import latest_sent_originals as latest_originals
-from clickback.operators.refunds import match_refunds
+from clickback.operators.refunds import match_refunds, match_refunds_one_to_one
 from clickback.plans.common import labels, open_run, project, zero_fill
 from clickback.schemas import CONVERSION_EVENT_COLUMNS, REFUND_MATCH_COLUMNS
 from clickback.sources.tables import Sources
@@ -210,6 +210,12 @@ def latest_sent_originals(spark: SparkSession, source_dir: str, config: SyncConf
     return latest_originals(src.ledger)
 
 
+def exclusive_refund_matches(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
+    """Every refund of the whole history with a paid conversion of its own per platform."""
+    src, cfg = open_run(spark, source_dir, config, clock=False)
+    return match_refunds_one_to_one(refund_rows(src.payments), src.ledger, cfg.hot_key_rows)
+
+
 def refund_matches(spark: SparkSession, source_dir: str, config: SyncConfig | None = None) -> DataFrame:
     """Every refund of the whole history paired with its user's latest original per platform."""
     src, cfg = open_run(spark, source_dir, config, clock=False)

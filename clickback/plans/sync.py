@@ -20,7 +20,8 @@ never meet another run's rows. A stored outbox is not written again:
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,7 +109,7 @@ def outbox_rows(src: Sources, cfg: SyncConfig, tag: str, kinds=(CONVERSION, RETR
     retractions carry the original's action name. With ``hold_retractions`` those
     whose action Google no longer lists are held back too, as it would reject them.
     """
-    pending = queued_rows(src, cfg, ledger, tuple(kinds))
+    pending = queued_rows(src, cfg, ledger, tuple(kinds)).where(F.col("platform").isin(*cfg.platforms))
     if queued is not None:
         pending = pending.join(queued, ["event_type", "event_id", "platform"], "left_anti")
     if not src.has("conversion_action_names"):
@@ -270,7 +271,8 @@ def sync_run(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, t
 
     Steps of earlier runs that stopped are finished first, so that nothing they
     delivered is sent again; ``finished`` holds the ledger rows that this adds.
-    Don't start a run while another one works on the same store.
+    Don't start a run while another one works on the same outbox; the ledger may
+    be shared (see ``sync_platforms_together``).
 
     With ``cfg.dry_run`` nothing is written or sent: the summary holds the
     pending counts per family and platform and nothing is appended.
@@ -308,6 +310,27 @@ def sync_run(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, t
     return RunResult(appended, held_back, summarize(spark, appended), run_tallies(appended, held_back), finished)
 
 
+def sync_platforms_together(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, transport: Transport,
+                            customer_id: str = "") -> dict[str, RunResult]:
+    """One daily run per ad platform, all at the same time, so that a slow platform doesn't hold up the others.
+
+    The runs share the ledger and keep outbox, answers and journal apart. What a
+    run selects on its platform doesn't depend on the ledger rows of another, so
+    together they record what one run for all platforms would. If a run fails,
+    the others still finish before its error is raised.
+    """
+    ensure_ledger(spark, store.ledger)
+    checkpoint_root(spark)
+
+    def run(platform: str) -> RunResult:
+        own = Store(store.ledger, f"{store.outbox}_{platform}", f"{store.responses}_{platform}")
+        return sync_run(spark, src, replace(cfg, platforms=(platform,)), own, transport, customer_id)
+
+    with ThreadPoolExecutor(len(cfg.platforms)) as pool:
+        runs = {platform: pool.submit(run, platform) for platform in cfg.platforms}
+    return {platform: done.result() for platform, done in runs.items()}
+
+
 def resume_sync(spark: SparkSession, src: Sources, cfg: SyncConfig, store: Store, tag: str,
                 transport: Transport, customer_id: str = "") -> DataFrame:
     """Finish a stopped step: send batches without an answer, then record all answers once."""

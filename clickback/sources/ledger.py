@@ -1,10 +1,13 @@
 """The delivery ledger store: an append-only Parquet table.
 
-Layout: ``<location>/sent_date=<day>/run_id=<run>/part-*.parquet``. Rows are
-partitioned by the UTC day of ``sent_at`` (so date filters prune files) and
-by the run that wrote them. Files are only ever added: an append leaves out
-the rows that its run has recorded already, so a step that runs again, on any
-day, adds what is missing and nothing twice.
+Layout: ``<location>/append=<id>/sent_date=<day>/run_id=<run>/part-*.parquet``.
+Each append has a folder of its own, so several runs can append at the same
+time. A marker file, created once all its files are there, makes it visible:
+readers see an append whole or not at all, and one that stopped halfway leaves
+no rows. Inside, rows are partitioned by the UTC day of ``sent_at`` (so date
+filters prune files) and by the run that wrote them. An append leaves out the
+rows that its run has recorded already, so a step that runs again, on any day,
+adds what is missing and nothing twice.
 """
 
 from __future__ import annotations
@@ -40,6 +43,33 @@ def path_exists(spark: SparkSession, location: str) -> bool:
 
 CLUSTERED_BY = ["event_type", "platform", "status"]
 STORED = StructType(LEDGER.fields + [StructField("sent_date", DateType()), StructField("run_id", StringType())])
+COMMITTED = "_committed"
+
+
+def stored_rows(spark: SparkSession, location: str) -> DataFrame:
+    """All rows of finished appends, with the partition columns ``sent_date`` and ``run_id``."""
+    fs, path = _fs_path(spark, location)
+    marks = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"append=*/{COMMITTED}")) or []
+    folders = sorted(mark.getPath().getParent().toString() for mark in marks)
+    if not folders:
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).option("basePath", location).parquet(*folders).select(*STORED.names)
+
+
+def write_append(rows: DataFrame, location: str, run_id: str) -> None:
+    """Add ledger rows as one append, visible to readers once all of its files are written.
+
+    Files are cut by size, so one day's rows are written by several tasks, each
+    sorted by event type, platform and status, so that readers skip what they
+    don't ask for.
+    """
+    spark, folder = rows.sparkSession, f"{location}/append={uuid.uuid4().hex}"
+    (rows.select(*LEDGER_COLUMNS).withColumn("sent_date", utc_date("sent_at")).withColumn("run_id", F.lit(run_id))
+     .hint("rebalance").sortWithinPartitions("sent_date", *CLUSTERED_BY)
+     .write.partitionBy("sent_date", "run_id").parquet(folder))
+    fs, path = _fs_path(spark, f"{folder}/{COMMITTED}")
+    if not fs.createNewFile(path):
+        raise RuntimeError(f"the append {folder} is marked as finished already")
 
 
 def read_ledger(spark: SparkSession, location: str, condition: Column | None = None) -> DataFrame:
@@ -48,7 +78,7 @@ def read_ledger(spark: SparkSession, location: str, condition: Column | None = N
     A ``condition`` may use the partition columns ``sent_date`` and ``run_id``, so
     that only the files of those days or runs are read.
     """
-    rows = spark.read.schema(STORED).parquet(location)
+    rows = stored_rows(spark, location)
     return conform(rows if condition is None else rows.where(condition), LEDGER, "ad_conversion_log")
 
 
@@ -57,11 +87,6 @@ def sent_since(time: datetime) -> Column:
     return (F.col("sent_date") >= F.lit(time.astimezone(timezone.utc).date())) & (F.col("sent_at") >= F.lit(time))
 
 
-def _empty_ledger(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LEDGER).withColumn("sent_date", F.lit(None).cast("date")) \
-        .withColumn("run_id", F.lit(None).cast("string"))
-
-
 def ensure_ledger(spark: SparkSession, location: str) -> dict:
     """Create the ledger if absent; report whether it existed, is usable, and its rows.
 
@@ -70,7 +95,8 @@ def ensure_ledger(spark: SparkSession, location: str) -> dict:
     """
     existed = path_exists(spark, location)
     if not existed:
-        _empty_ledger(spark).write.mode("append").partitionBy("sent_date", "run_id").parquet(location)
+        fs, path = _fs_path(spark, location)
+        fs.mkdirs(path)
     try:
         row_count = read_ledger(spark, location).count()
         # a ledger just created has no files to tell its columns
@@ -124,18 +150,13 @@ def append_ledger(rows: DataFrame, location: str, run_id: str) -> int:
     """Append the ``rows`` that run ``run_id`` has not recorded yet; returns their number.
 
     ``rows`` should be materialized by the caller (they are read twice: the
-    constraint check and the write). An empty input writes nothing. Files are cut
-    by size, so one day's rows are written by several tasks, each sorted by event
-    type, platform and status, so that readers skip what they don't ask for.
+    constraint check and the write). An empty input writes nothing.
     """
     out = unrecorded(rows, location, run_id)
     n = check_required(out)
     if n == 0:
         return 0
-    (out.withColumn("sent_date", utc_date("sent_at")).withColumn("run_id", F.lit(run_id))
-     .hint("rebalance").sortWithinPartitions("sent_date", *CLUSTERED_BY)
-     .write.mode("append")
-     .partitionBy("sent_date", "run_id").parquet(location))
+    write_append(out, location, run_id)
     return n
 
 

@@ -95,3 +95,19 @@ def test_merged_refund_targets_equal_those_of_the_whole_ledger(spark, scratch):
     assert changed == [[None], [], ["first"], []]
     whole = latest_sent_originals(spark.createDataFrame(sum(days, []), LEDGER))
     assert read_targets(spark, f"{scratch}/t").collect() == whole.collect()
+
+
+def test_unfinished_appends_stay_unseen_and_writers_dont_disturb_each_other(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+    from pathlib import Path
+
+    location = f"{scratch}/ledger"
+    store.ensure_ledger(spark, location)
+    frames = [spark.createDataFrame([row(f"{n}-{i}") for i in range(50)], LEDGER) for n in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(lambda n: store.append_ledger(frames[n], location, f"r{n}"), range(4))) == [50] * 4
+    assert store.read_ledger(spark, location).count() == 200
+    # an append that stopped before its marker was written
+    store.stored_rows(spark, location).drop("run_id").write.parquet(f"{location}/append=stopped/sent_date=2025-12-31/run_id=r9")
+    assert not Path(f"{location}/append=stopped/{store.COMMITTED}").exists()
+    assert store.read_ledger(spark, location).count() == 200

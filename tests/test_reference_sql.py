@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 
 import clickback.plans as plans_pkg
-from clickback.plans import delivery, fates, history, ledger_reports, maintenance, monitoring, refund_targets, selections
+from clickback.plans import delivery, fates, history, ledger_reports, maintenance, monitoring, personal_data, refund_targets, selections
 
 from helpers import duck_rows, normalized
 
 SQL_DIR = Path(plans_pkg.__file__).parent / "sql"
-MODULES = [selections, fates, delivery, monitoring, history, ledger_reports, maintenance, refund_targets]
+MODULES = [selections, fates, delivery, monitoring, history, ledger_reports, maintenance, personal_data, refund_targets]
 DEFINED = {name: job for m in MODULES for name, job in vars(m).items() if getattr(job, "__module__", None) == m.__name__}
 JOBS = {p.stem: DEFINED[p.stem] for p in sorted(SQL_DIR.glob("*.sql")) if p.stem in DEFINED}
 

@@ -235,3 +235,14 @@ def test_next_run_finishes_a_stopped_one_first(spark, scratch):
     result = sync.sync_run(spark, src, cfg, store, accepting_transport())
     assert {r["status"] for r in result.appended.collect()} == {"retracted"} and result.finished.count() == 0
     assert sync.stopped_steps(spark, store) == []
+
+
+def test_platforms_synced_together_record_what_one_run_does(spark, scratch):
+    src = load_sources(spark, _warehouse(spark, f"{scratch}/wh"))
+    cfg, columns = SyncConfig(as_of=AS_OF), ["event_type", "event_id", "platform", "status", "original_event_id"]
+    found = []
+    for name, run in (("one", sync.sync_run), ("both", sync.sync_platforms_together)):
+        store = sync.Store.under(f"{scratch}/{name}")
+        run(spark, src, cfg, store, accepting_transport())
+        found.append(sorted(ledger_store.read_ledger(spark, store.ledger).select(*columns).collect(), key=str))
+    assert found[0] == found[1] and len(found[0]) > 4
