@@ -42,10 +42,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in each document, by fixed patterns and by character models trained on all documents."""
+    """Secrets in each document, by fixed patterns and by character models of random strings and identifiers."""
     docs = table(spark, folder, "documents")
-    ratios = secret_scan.train(secret_scan.transition_counts(docs))
-    found = secret_scan.scan_secrets(docs, ratios)
+    found = secret_scan.scan_secrets(docs, secret_scan.secret_model(docs))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random")
 
 

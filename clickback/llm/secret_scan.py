@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +27,11 @@ RANDOM = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 #: Log-likelihood ratio per character from which a string counts as random, and characters it must differ in.
 RANDOM_RATIO = 1.5
 DISTINCT_CHARS = 8
-#: Weight of a uniform choice among the characters of encoded strings, in transitions from each character.
-PRIOR = 200.0
-ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Words of the corpus that the labelled identifiers are made of.
+VOCABULARY = 50_000
+ALPHABETS = (
+    string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_",
+    string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits)
 
 
 def pattern_spans(block: TextBlock) -> tuple[list[tuple[int, int, int]], np.ndarray]:
@@ -48,40 +52,53 @@ def pattern_spans(block: TextBlock) -> tuple[list[tuple[int, int, int]], np.ndar
     return spans, long
 
 
-def transition_counts(docs: DataFrame) -> DataFrame:
-    """Character pairs of all texts by label: `random` inside pattern matches, ordinary elsewhere in words."""
+def frequent_words(docs: DataFrame) -> list[str]:
+    """The VOCABULARY most frequent words of all texts that occur three times or more, most frequent first.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 65536), np.int64)
-        for _, block in text_blocks(batches):
-            if len(block.data) < 2:
-                continue
-            label = np.zeros(len(block.data), np.int64)
-            for kind, start, end in pattern_spans(block)[0]:
-                if kind:
-                    label[start + 1:end] = 1
-            pair = block.data[:-1].astype(np.int64) << 8 | block.data[1:]
-            sums += np.bincount(label[1:] << 16 | pair, minlength=131072).reshape(2, -1)
-        label, pair = np.nonzero(sums)
-        yield pa.RecordBatch.from_pydict({"random": pa.array(label == 1), "pair": pa.array(pair), "n": pa.array(sums[label, pair])})
-
-    counted = docs.select("text").mapInArrow(count, "random boolean, pair long, n long")
-    return counted.groupBy("random", "pair").agg(F.sum("n").alias("n"))
+    Words are plain letters, in lower case, with no part of an encoded string around them.
+    """
+    pieces = docs.select(F.explode(F.split("text", "[^A-Za-z0-9+/_=-]+")).alias("word")).where(F.col("word").rlike("^[A-Za-z][a-z]+$"))
+    counted = pieces.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n")).where("n >= 3")
+    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()]
 
 
-def train(counts: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each character pair: random strings over ordinary text.
+def labelled_samples(words: list[str], seed: int = 0) -> tuple[list[str], list[str]]:
+    """Ordinary identifiers made of the given words, and as many random strings.
 
-    `counts` has at most 2 x 65,536 rows (random, pair, n), whatever the size of the corpus.
+    Identifiers are written in the usual ways, some with numbers, and each word also stands by itself. Random strings
+    are drawn from the alphabets of common encodings.
+    """
+    rng = random.Random(seed)
+    ordinary, encoded = [], []
+    for word in words:
+        parts = [word, *rng.choices(words, k=rng.randint(1, 3))]
+        number = rng.choice(["", str(rng.randrange(100)), f"{rng.randrange(1990, 2040)}-{rng.randrange(1, 13):02}-{rng.randrange(1, 29):02}",
+                             str(rng.randrange(10 ** 12))])
+        capital = [part.capitalize() for part in parts]
+        ordinary += [word, capital[0], rng.choice([
+            "_".join([*parts, number]), "-".join([*parts, number]), "/".join([*parts, number]), "_".join([*parts, number]).upper(),
+            word + "".join(capital[1:]) + number, "".join(capital) + number, "=".join([word, number]), "".join(parts)])]
+        encoded.append("".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(16, 64))))
+    return ordinary, encoded
+
+
+def train(samples: tuple[list[str], list[str]]) -> np.ndarray:
+    """Log-likelihood ratio of each character pair: Markov model of random strings over that of ordinary identifiers.
+
+    Pairs that a class never shows count half. Without samples no string looks random.
     """
-    sums = np.zeros((2, 256, 256))
-    for random, pair, n in counts.collect():
-        sums[int(random), pair >> 8, pair & 255] = n
-    encoded = np.array(list(ENCODED))
-    random, ordinary = sums[1], sums[0] + 0.5
-    random = random * (PRIOR / np.maximum(random.sum(axis=1, keepdims=True), PRIOR)) + 1e-6
-    random[:, encoded] += PRIOR / len(encoded)
-    return np.log(random / random.sum(axis=1, keepdims=True)) - np.log(ordinary / ordinary.sum(axis=1, keepdims=True))
+    models = []
+    for strings in samples:
+        data = np.frombuffer("\n".join(strings).encode(), np.uint8).astype(np.int64)
+        inside = (data[:-1] != 10) & (data[1:] != 10)
+        counts = np.bincount((data[:-1] << 8 | data[1:])[inside], minlength=65536).reshape(256, 256) + 0.5
+        models.append(np.log(counts / counts.sum(axis=1, keepdims=True)))
+    return models[1] - models[0]
+
+
+def secret_model(docs: DataFrame) -> np.ndarray:
+    """The ratios that `scan_secrets` needs, trained on identifiers made of the corpus' own words."""
+    return train(labelled_samples(frequent_words(docs)))
 
 
 def random_spans(block: TextBlock, long: np.ndarray, ratios: np.ndarray) -> list[tuple[int, int, int]]:

@@ -18,21 +18,19 @@ def numbered(rows: DataFrame, order_by: list[str]) -> tuple[DataFrame, int]:
 
     Ties are ordered by a hash of the whole row. Only one count per partition leaves the executors.
     """
-    keys = [*order_by, "_tie"]
-    placed = (
-        rows.withColumn("_tie", F.xxhash64(*[rows[f"`{c}`"] for c in rows.columns]))
-        .repartitionByRange(*keys).sortWithinPartitions(*keys)
-        .withColumn("_place", F.monotonically_increasing_id())
-    )
-    placed = stored(placed.drop("_tie")).withColumn("_part", F.shiftrightunsigned("_place", POSITION_BITS))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = placed.groupBy("_part").agg(F.count("*").alias("_count"))
-    offsets = stored(counts.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0))))
-    total = offsets.agg(F.coalesce(F.sum("_count"), F.lit(0))).first()[0]
-    within = F.col("_place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    given = F.struct(*[rows[f"`{c}`"] for c in rows.columns]).alias("row")
+    keys = [*[F.col("row")[c] for c in order_by], F.xxhash64("row")]
+    placed = stored(rows.select(given).repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("part", F.shiftrightunsigned("place", POSITION_BITS))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("part").agg(F.count("*").alias("count"))
+    offsets = stored(counts.withColumn("offset", F.coalesce(F.sum("count").over(before), F.lit(0))))
+    total = offsets.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    within = F.col("place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
     # one row per partition, so small at any input size
-    joined = placed.join(F.broadcast(offsets), "_part").withColumn("row_number", F.col("_offset") + within)
-    return joined.drop("_part", "_place", "_count", "_offset"), total
+    joined = placed.join(F.broadcast(offsets), "part")
+    return joined.select("row.*", (F.col("offset") + within).alias("row_number")), total
 
 
 def permuted(number: Column, total: int, seed: int) -> Column:
@@ -69,10 +67,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, order_by: list[str], seed:
     """
     rows = rows.drop("row_number", "shard", "slot")
     placed, total = numbered(rows, order_by)
-    position = permuted(F.col("row_number"), total, seed)
     return (
-        placed.withColumn("_position", position)
-        .withColumn("shard", (F.col("_position") % shards).cast("int"))
-        .withColumn("slot", F.floor(F.col("_position") / F.lit(shards)).cast("long"))
-        .drop("_position")
+        placed.withColumn("shard", permuted(F.col("row_number"), total, seed))
+        .withColumn("slot", F.floor(F.col("shard") / F.lit(shards)).cast("long"))
+        .withColumn("shard", (F.col("shard") % shards).cast("int"))
     )

@@ -71,34 +71,49 @@ def members(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = head.decode().split("\r\n")[1:]
-    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    lines = head.decode(errors="replace").split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _holds(digest: str | None, data: bytes) -> bool:
+    """Whether `algorithm:value` is the data's digest, in base32 or hex; true without one or for an unknown algorithm."""
+    algorithm, _, value = (digest or "").partition(":")
+    if not value or algorithm.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(algorithm.lower(), data).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
 
 
 def parsed(content: bytes) -> dict:
-    """A record's values, framed by its content length; ValueError if a length or digest doesn't hold."""
+    """A record's values, framed by its content length; ValueError if the length or a given digest doesn't hold.
+
+    The payload is the body of an HTTP message and the whole block of any other record. Optional headers may be missing.
+    """
     head, _, rest = content.partition(b"\r\n\r\n")
     fields = _fields(head)
-    length = int(fields["content-length"])
+    length = int(fields.get("content-length", -1))
     block = rest[:length]
     if not head.startswith(b"WARC/1.") or len(block) != length or rest[length:] != b"\r\n\r\n":
         raise ValueError("a record's content length doesn't match its content")
-    if fields["warc-block-digest"] != f"sha1:{base32_sha1(block)}":
+    if not _holds(fields.get("warc-block-digest"), block):
         raise ValueError("a record's block digest doesn't match its content")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    response = fields["warc-type"] == "response"
-    size = int(_fields(http)["content-length"])
-    if response and (len(payload) != size or base32_sha1(payload) != digest):
+    kind, message = fields.get("warc-type"), fields.get("content-type", "").startswith("application/http")
+    http, _, body = block.partition(b"\r\n\r\n") if message else (b"", b"", block)
+    payload, digest, given = None if kind == "revisit" else body, fields.get("warc-payload-digest"), _fields(http)
+    # digests of chunked or cut bodies may be those of the body as it was before
+    if payload is not None and "transfer-encoding" not in given and "warc-truncated" not in fields and not _holds(digest, payload):
         raise ValueError("a record's payload doesn't match its digest")
+    size = given.get("content-length", "") if payload is None else str(len(payload))
 
     def page(name: str) -> int | None:
         value = fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")
-        return int(value) if value else None
+        return int(value) if value.removeprefix("-").isdecimal() else None
 
     return {
-        "page_id": page("warc-record-id"), "url": fields["warc-target-uri"], "payload_bytes": size, "payload_digest": digest,
-        "record_type": fields["warc-type"], "refers_to": page("warc-refers-to"), "payload": payload if response else None,
+        "page_id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "payload_bytes": int(size) if size.isdecimal() else None,
+        "payload_digest": digest.partition(":")[2] if digest else None if payload is None else base32_sha1(payload), "record_type": kind,
+        "refers_to": page("warc-refers-to"), "record_id": fields.get("warc-record-id"), "refers_to_id": fields.get("warc-refers-to"),
+        "payload": payload,
     }
 
 
@@ -127,7 +142,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                     if out:
                         out.close()
                     paths.append(f"{root}/{uuid.uuid4()}.warc.gz")
-                    out = files.open_output_stream(paths[-1])
+                    out = files.open_output_stream(paths[-1], compression=None)
                 out.write(record(page_id, url, content, refers_to))
         if out:
             out.close()
@@ -137,17 +152,20 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
 
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of the archives at `path`: page_id, url, payload size and digest, type, refers_to and the payload.
+    """The records of the archives at `path`: url, payload size and digest, type, ids and the payload.
 
-    Each file is read from start to end by one task, a record at a time; lengths and digests are verified, and a
+    Archives of any writer can be read if each record is a gzip member of its own. `record_id` and `refers_to_id` are
+    the ids as they stand there; `page_id` and `refers_to` are the page numbers in those that `write_archives` gave, else
+    null. Records of all types are returned, also those that describe the archive or a request. Each file is read from start to end by one task, a record at a time; lengths and digests are verified, and a
     damaged archive fails the job. A revisit has the size and digest of the payload it refers to, and no payload.
     """
-    schema = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    schema = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, "
+              "record_id string, refers_to_id string"
               + ", payload binary" * with_payload)
     names = [field.split()[0] for field in schema.split(", ")]
 
     def batch_of(rows: list[dict]) -> pa.RecordBatch:
-        types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+        types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in zip(names, types, strict=False)], names=names)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +173,7 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 rows, size = [], 0
-                with files.open_input_stream(path) as stream:
+                with files.open_input_stream(path, compression=None) as stream:
                     for content in members(stream):
                         rows.append(parsed(content))
                         size += len(content)

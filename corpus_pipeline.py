@@ -37,8 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace passwords, keys and random-looking strings in the texts."""
-    ratios = secret_scan.train(secret_scan.transition_counts(docs))
-    return secret_scan.scan_secrets(docs, ratios, redacted=True)
+    return secret_scan.scan_secrets(docs, secret_scan.secret_model(docs), redacted=True)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

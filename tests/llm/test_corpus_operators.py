@@ -185,7 +185,7 @@ def test_secret_patterns_and_redaction(spark, nothing):
     texts = ["my Password = 'abcdefghijkl' é AKIAABCDEFGHIJKLMN", "secret: token: abcdefghijkl", None, "", "é 0123456789abcdef.",
              "plain words only"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    ratios = secret_scan.train(secret_scan.transition_counts(frame))
+    ratios = secret_scan.secret_model(frame)
     spans = {r["doc_id"]: r["spans"] for r in secret_scan.scan_secrets(frame, ratios).collect()}
     assert spans == {0: "assign:3:27,access:31:49", 1: "", 2: "", 3: "", 4: "hex:2:18", 5: ""}
     clean = {r["doc_id"]: r["text"] for r in secret_scan.scan_secrets(frame, ratios, redacted=True).collect()}
@@ -195,7 +195,7 @@ def test_secret_patterns_and_redaction(spark, nothing):
 
 def test_random_strings_are_told_from_words_on_held_out_samples(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    ratios = secret_scan.train(secret_scan.transition_counts(docs))
+    ratios = secret_scan.secret_model(docs)
     rng = random.Random(2)
     made_up = ["".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(20, 40))) for _ in range(500)]
     held_out = [w for r in spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("doc_id % 5 = 0").collect()
