@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickback.llm.storage import stored
 from clickback.llm.textblocks import TextBlock, text_blocks
 
 KINDS = ("assign", "access", "hex", "random")
@@ -28,7 +29,7 @@ RANDOM = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 RANDOM_RATIO = 1.5
 DISTINCT_CHARS = 8
 #: Words of the corpus that the labelled identifiers are made of.
-VOCABULARY = 50_000
+VOCABULARY = 10_000
 ALPHABETS = (
     string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_",
     string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits)
@@ -59,7 +60,8 @@ def frequent_words(docs: DataFrame) -> list[str]:
     """
     pieces = docs.select(F.explode(F.split("text", "[^A-Za-z0-9+/_=-]+")).alias("word")).where(F.col("word").rlike("^[A-Za-z][a-z]+$"))
     counted = pieces.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n")).where("n >= 3")
-    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()]
+    # stored first: collecting the limit itself would send the driver that many words from every partition
+    return [r["word"] for r in stored(counted.orderBy(F.desc("n"), "word").limit(VOCABULARY)).collect()]
 
 
 def labelled_samples(words: list[str], seed: int = 0) -> tuple[list[str], list[str]]:
