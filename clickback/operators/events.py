@@ -37,14 +37,15 @@ def lookback_filter(df: DataFrame, time_col: str, cutoff: datetime) -> DataFrame
     return df.where(F.col(time_col) >= F.lit(cutoff))
 
 
-def trial_start_events(trials: DataFrame) -> DataFrame:
-    """Every trial is a ``trial_start`` worth 0.0 at its start time."""
+def trial_start_events(trials: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Every trial is a ``trial_start`` worth 0.0 at its start time; ``keep`` names further columns to carry along."""
     return trials.select(
         F.col("event_id"),
         F.lit(TRIAL_START).alias("event_type"),
         F.col("user_id"),
         F.col("trial_started_at").alias("conversion_time"),
         F.lit(0.0).alias("conversion_value"),
+        *keep,
     )
 
 
@@ -72,14 +73,15 @@ def payment_event_type(include_renewals: bool = False) -> Column:
 
 
 def payment_events(payments: DataFrame, include_renewals: bool = False,
-                   event_types: Iterable[str] | None = None) -> DataFrame:
-    """Payments classified into conversion events (refunds and others drop)."""
+                   event_types: Iterable[str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """Payments classified into conversion events (refunds and others drop); ``keep`` names further columns."""
     classified = payments.select(
         F.col("payment_id").alias("event_id"),
         payment_event_type(include_renewals).alias("event_type"),
         F.col("user_id"),
         F.col("payment_at").alias("conversion_time"),
         F.col("amount").alias("conversion_value"),
+        *keep,
     )
     wanted = list(event_types) if event_types is not None else None
     if wanted is not None:
@@ -124,21 +126,23 @@ _FAMILY_TYPES = {
 
 
 def conversion_events(trials: DataFrame, payments: DataFrame, families: Iterable[str] = FAMILIES,
-                      include_renewals: bool = False, cutoff: datetime | None = None) -> DataFrame:
+                      include_renewals: bool = False, cutoff: datetime | None = None,
+                      keep: Iterable[str] = ()) -> DataFrame:
     """The requested families as one table with a ``family`` column, repeats kept.
 
     With ``cutoff`` the lookback filter is applied to each source scan, where
-    Parquet can use it to skip row groups.
+    Parquet can use it to skip row groups. ``keep`` names columns of both tables
+    to carry along.
     """
     families = list(families)
     parts = []
     if TRIAL_START in families:
         t = trials if cutoff is None else lookback_filter(trials, "trial_started_at", cutoff)
-        parts.append(trial_start_events(t))
+        parts.append(trial_start_events(t, keep))
     payment_types = [et for fam in families if fam != TRIAL_START for et in _FAMILY_TYPES[fam]]
     if payment_types:
         p = payments if cutoff is None else lookback_filter(payments, "payment_at", cutoff)
-        parts.append(payment_events(p, include_renewals, payment_types))
+        parts.append(payment_events(p, include_renewals, payment_types, keep))
     if not parts:
         raise ValueError("no families requested")
     out = parts[0]

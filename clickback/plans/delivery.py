@@ -106,16 +106,17 @@ def google_upload_requests(spark: SparkSession, source_dir: str, config: SyncCon
 # --------------------------------------------------------------------------- batching
 
 def queued_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None,
-                kinds: tuple[str, ...] = (CONVERSION, RETRACTION)) -> DataFrame:
+                kinds: tuple[str, ...] = (CONVERSION, RETRACTION), pairs: DataFrame | None = None) -> DataFrame:
     """Pending conversions (kind 'conversion') and pending retractions (kind 'retraction').
 
     Only the requested ``kinds`` are planned. With ``routing='legacy'``
     conversions are the legacy selections routed to every platform with an id
-    (settled platforms included), one row per pair.
+    (settled platforms included), one row per pair. ``pairs`` are the attributable
+    pairs, when the caller has them; the legacy selections don't use them.
     """
     parts = []
     if CONVERSION in kinds:
-        parts.append(_queued_conversions(src, cfg, ledger))
+        parts.append(_queued_conversions(src, cfg, ledger, pairs))
     if RETRACTION in kinds:
         parts.append(_queued_retractions(src, cfg, ledger))
     if not parts:
@@ -123,7 +124,7 @@ def queued_rows(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None,
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def _queued_conversions(src: Sources, cfg: SyncConfig, ledger: DataFrame | None) -> DataFrame:
+def _queued_conversions(src: Sources, cfg: SyncConfig, ledger: DataFrame | None, pairs: DataFrame | None) -> DataFrame:
     if cfg.routing == "legacy":
         from clickback.plans.selections import PAIR_COLUMNS, legacy_routing, unsent_wide
 
@@ -131,7 +132,7 @@ def _queued_conversions(src: Sources, cfg: SyncConfig, ledger: DataFrame | None)
         pairs = legacy_routing(wide).groupBy("event_type", "event_id", "platform").agg(
             *[F.min(c).alias(c) for c in PAIR_COLUMNS[3:]])
     else:
-        pairs = pending_pairs(src, cfg, ledger)
+        pairs = pending_pairs(src, cfg, ledger, pairs)
     return pairs.select(
         "platform", F.lit(CONVERSION).alias("kind"), "event_type", "event_id", "user_id", "click_id",
         "conversion_time", "conversion_value", F.lit(None).cast("string").alias("original_event_id"),

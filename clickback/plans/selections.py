@@ -75,23 +75,29 @@ def unsent_wide(src: Sources, cfg: SyncConfig, families=FAMILIES, use_ledger: bo
     return project(wide, CONVERSION_EVENT_COLUMNS + ["family"])
 
 
-def attributable_pairs(src: Sources, cfg: SyncConfig) -> DataFrame:
-    """Events in the lookback, one row per platform with a usable click id (more with repeated dimension rows)."""
-    events = conversion_events(src.trials, src.payments, FAMILIES, False, cfg.cutoff)
+def attributable_pairs(src: Sources, cfg: SyncConfig, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Events in the lookback, one row per platform with a usable click id (more with repeated dimension rows).
+
+    ``keep`` names columns of trials and payments to carry along.
+    """
+    events = conversion_events(src.trials, src.payments, FAMILIES, False, cfg.cutoff, keep)
     with_ids = resolve_click_ids(enrich_events(events, src.dim_users, src.dim_attribution, personal=False,
                                                    hot_key_rows=cfg.hot_key_rows))
     return route_by_platform(with_ids, ["event_id", "event_type", "family", "user_id", "conversion_time",
-                                        "conversion_value"])
+                                        "conversion_value", *keep])
 
 
-def pending_pairs(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None) -> DataFrame:
+def pending_pairs(src: Sources, cfg: SyncConfig, ledger: DataFrame | None = None,
+                  pairs: DataFrame | None = None) -> DataFrame:
     """One row per (event_type, event_id, platform) still to send, judged per platform.
 
     The click id must be non-null and not ''; with several dimension rows the
     least id wins. A pair is dropped when the platform has a ``sent`` row for
-    the event (any type) or the event's family is out of retries there.
+    the event (any type) or the event's family is out of retries there. ``pairs``
+    are the attributable pairs to judge, when the caller has them.
     """
-    joined = with_ledger_stats(attributable_pairs(src, cfg), src.ledger if ledger is None else ledger)
+    pairs = attributable_pairs(src, cfg) if pairs is None else pairs
+    joined = with_ledger_stats(pairs, src.ledger if ledger is None else ledger)
     on_google = F.col("platform") == GOOGLE
     sent_here = F.when(on_google, F.col(sent_col(GOOGLE))).otherwise(F.col(sent_col(MICROSOFT)))
     gone_here = F.when(on_google, exhausted(GOOGLE, "family", cfg.max_retries)) \
