@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickback.config import GOOGLE, RETRACTION, SyncConfig
+from clickback.config import CONVERSION, GOOGLE, RETRACTION, SyncConfig
 from clickback.operators import payloads as pl
 from clickback.operators.batching import build_requests
 
@@ -37,20 +38,23 @@ Transport = Callable[[str, str, str, str], Answer]
 
 
 def request_bodies(outbox: DataFrame, catalog: DataFrame, users: DataFrame, cfg: SyncConfig,
-                   customer_id: str = "") -> DataFrame:
+                   customer_id: str = "", kinds: tuple[str, ...] = (CONVERSION, RETRACTION)) -> DataFrame:
     """One JSON request per outbox batch, payloads in batch order.
 
     Google requests carry ``partial_failure``; Microsoft requests
     ``continueOnValidationError``. Batches are capped, so each collected
-    list is bounded by the batch size.
+    list is bounded by the batch size. ``kinds`` are those in the outbox: without
+    conversions the user table is not read.
     """
-    g_conv = pl.google_conversion_json(pl.google_conversions(outbox, catalog, users, cfg, keep_position=True))
-    g_retr = pl.google_retraction_json(pl.google_retractions(outbox, catalog, keep_position=True))
-    m_conv = pl.microsoft_json(pl.microsoft_conversions(outbox, users, cfg, keep_position=True))
-    m_retr = pl.microsoft_json(pl.microsoft_retractions(outbox, cfg, keep_position=True))
     key = ["platform", "kind", "batch_id", "batch_index", "event_id", "payload"]
-    items = g_conv.select(*key).unionByName(g_retr.select(*key)) \
-        .unionByName(m_conv.select(*key)).unionByName(m_retr.select(*key))
+    parts = []
+    if CONVERSION in kinds:
+        parts += [pl.google_conversion_json(pl.google_conversions(outbox, catalog, users, cfg, keep_position=True)),
+                  pl.microsoft_json(pl.microsoft_conversions(outbox, users, cfg, keep_position=True))]
+    if RETRACTION in kinds:
+        parts += [pl.google_retraction_json(pl.google_retractions(outbox, catalog, keep_position=True)),
+                  pl.microsoft_json(pl.microsoft_retractions(outbox, cfg, keep_position=True))]
+    items = reduce(DataFrame.unionByName, [part.select(*key) for part in parts])
     batches = build_requests(items, cfg)
     joined = F.array_join(F.col("payloads"), ",")
     google_list = F.when(F.col("kind") == RETRACTION, F.lit("conversion_adjustments")).otherwise(F.lit("conversions"))

@@ -112,6 +112,9 @@ def outbox_rows(src: Sources, cfg: SyncConfig, tag: str, kinds=(CONVERSION, RETR
     pending = queued_rows(src, cfg, ledger, tuple(kinds)).where(F.col("platform").isin(*cfg.platforms))
     if queued is not None:
         pending = pending.join(queued, ["event_type", "event_id", "platform"], "left_anti")
+    # stored, as the rows to send and the rows held back are both taken from it
+    checkpoint_root(src.spark)
+    pending = pending.checkpoint()
     if not src.has("conversion_action_names"):
         raise ValueError("conversion_action_names is missing: it holds the action and goal names of the ad accounts")
     cols = ["platform", "kind", "event_type", "event_id", "user_id", "click_id", "conversion_time",
@@ -164,9 +167,10 @@ def store_requests(spark: SparkSession, src: Sources, cfg: SyncConfig, store: St
     needs the same protection as the user table.
     """
     new = outbox.join(read_requests(spark, store, tag).select(*BATCH_KEY), BATCH_KEY, "left_anti")
-    waves = -(-new.select(*BATCH_KEY).distinct().count() // wave)
+    batches = {r["kind"]: r["count"] for r in new.select(*BATCH_KEY).distinct().groupBy("kind").count().collect()}
+    waves = -(-sum(batches.values()) // wave)
     if waves:
-        (request_bodies(new, src.action_catalog, src.dim_users, cfg, customer_id).withColumn("run_id", F.lit(tag))
+        (request_bodies(new, src.action_catalog, src.dim_users, cfg, customer_id, tuple(batches)).withColumn("run_id", F.lit(tag))
          .withColumn("wave", F.pmod(F.xxhash64(*BATCH_KEY), F.lit(waves)).cast("int"))
          .write.mode("append").partitionBy("run_id", "wave").parquet(store.requests))
 
